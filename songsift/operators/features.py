@@ -42,8 +42,13 @@ def with_term_counts(df: DataFrame, settings: ClassifierSettings = DEFAULT_SETTI
 
 
 def token_rows(df: DataFrame, id_col: str, array_col: str) -> DataFrame:
-    """One row per token: (id, zero-based position, token), order and repeats kept."""
-    return df.select(id_col, F.posexplode(array_col).alias("position", "token"))
+    """One row per token: (id, zero-based position, token), order and repeats kept.
+
+    The outer generator plus a null filter keeps Spark from inferring a
+    non-empty-array filter that would run the tokenizer twice.
+    """
+    return (df.select(id_col, F.posexplode_outer(array_col).alias("position", "token"))
+            .filter(F.col("position").isNotNull()))
 
 
 def token_counts(df: DataFrame, id_col: str,
@@ -62,7 +67,8 @@ def hashed_tf_rows(df: DataFrame, id_col: str,
                    settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per id and bucket holding a kept token, with the bucket's token count."""
     hashed = with_term_counts(df.select(id_col, settings.text_col), settings)
-    return hashed.select(id_col, F.inline(sparse_entries("rawFeatures"))).select(
+    return hashed.select(id_col, F.inline_outer(sparse_entries("rawFeatures"))).filter(
+        F.col("bucket").isNotNull()).select(
         id_col, F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("count"))
 
 
@@ -78,7 +84,7 @@ def _term_events(df: DataFrame, label_col: str | None = None) -> DataFrame:
                        lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
                                           F.lit(1).alias("doc")))
     keep = [label_col] if label_col else []
-    return df.select(*keep, F.inline(F.concat(occ, docs)))
+    return df.select(*keep, F.inline_outer(F.concat(occ, docs))).filter(F.col("term").isNotNull())
 
 
 def term_doc_freq(rows: DataFrame, settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -113,7 +119,7 @@ def vocabulary_estimate(rows: DataFrame, settings: ClassifierSettings = DEFAULT_
                         relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct kept terms against the feature width."""
     tokens = with_tokens(rows.select(settings.text_col), settings)
-    terms = tokens.select(F.explode("filtered_words").alias("term"))
+    terms = tokens.select(F.explode_outer("filtered_words").alias("term"))
     return terms.agg(F.approx_count_distinct("term", relative_sd).alias("approx_terms")).select(
         "approx_terms", F.lit(settings.num_features).alias("buckets"),
         (F.col("approx_terms") / F.lit(float(settings.num_features))).alias("terms_per_bucket"))
@@ -154,7 +160,8 @@ def bucket_collisions(train_rows: DataFrame, spark: SparkSession,
                       settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct training terms per bucket, the bucket's document frequency and first term."""
     tokens = with_tokens(train_rows.select(settings.text_col), settings)
-    terms = tokens.select(F.explode("filtered_words").alias("term")).distinct()
+    terms = (tokens.select(F.explode_outer("filtered_words").alias("term"))
+             .filter(F.col("term").isNotNull()).distinct())
     bucketed = hashing_tf("one", "v", settings).transform(
         terms.withColumn("one", F.array("term")))
     per_bucket = bucketed.select(F.unwrap_udt("v")["indices"][0].alias("bucket"), "term").groupBy(

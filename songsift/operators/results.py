@@ -1,7 +1,10 @@
 """Shaping scores into per-label results: maps, long form, top label, ranks, captions.
 
 All of it is array and map arithmetic inside each row, so no step shuffles; the
-k training labels are a literal taken from the fitted label index.
+k training labels are a literal taken from the fitted label index. Arrays are
+exploded with the outer generators followed by a null filter: a plain explode
+lets Spark infer a non-empty filter and push it below the scoring projection,
+which would evaluate the whole model once more per reference.
 """
 
 from __future__ import annotations
@@ -44,14 +47,16 @@ def top_of(ranked: Column) -> tuple[Column, Column]:
 
 def long_form(df: DataFrame, id_col: str, labels: list[str], probs_col: str) -> DataFrame:
     """One row per id and training label with its probability and the label count."""
-    return df.select(id_col, F.posexplode(probs_col).alias("pos", "probability")).select(
+    exploded = df.select(id_col, F.posexplode_outer(probs_col).alias("pos", "probability"))
+    return exploded.filter(F.col("pos").isNotNull()).select(
         id_col, F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("pos") + 1).alias("label"),
         "probability", F.lit(len(labels)).alias("label_count"))
 
 
 def ranked_rows(df: DataFrame, id_col: str, ranked_col: str) -> DataFrame:
     """One row per id and rank (1 = most probable)."""
-    return df.select(id_col, F.posexplode(ranked_col).alias("pos", "r")).select(
+    exploded = df.select(id_col, F.posexplode_outer(ranked_col).alias("pos", "r"))
+    return exploded.filter(F.col("pos").isNotNull()).select(
         id_col, (F.col("pos") + 1).alias("rank"), F.col("r.label").alias("label"),
         F.col("r.probability").alias("probability"))
 

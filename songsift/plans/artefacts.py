@@ -7,6 +7,9 @@ refitted per query.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import asdict
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
@@ -17,10 +20,15 @@ from songsift.sources.tables import read_sources
 from songsift.workspace import artefact_dir, path_exists
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
+# Bumped whenever the featurisation changes, so older saved models are not reused.
+MODEL_LAYOUT = 1
 
 
-def model_location(spark: SparkSession, data_dir: str) -> str:
-    return artefact_dir(spark, data_dir, "model")
+def model_location(spark: SparkSession, data_dir: str,
+                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> str:
+    """Where the trained model of ``data_dir`` lives; distinct per settings."""
+    text = repr((MODEL_LAYOUT, sorted(asdict(settings).items())))
+    return artefact_dir(spark, data_dir, "model-" + hashlib.sha1(text.encode()).hexdigest()[:10])
 
 
 def remember_model(spark: SparkSession, path: str, model: PipelineModel) -> None:
@@ -32,7 +40,7 @@ def trained_model(spark: SparkSession, data_dir: str,
     """The model trained on ``data_dir``'s corpora, training and saving it if needed."""
     from songsift.plans.jobs import train_and_evaluate
 
-    path = model_location(spark, data_dir)
+    path = model_location(spark, data_dir, settings)
     key = (spark.sparkContext.applicationId, path)
     if key in _MODELS:
         return _MODELS[key]

@@ -42,9 +42,10 @@ def classify(requests: DataFrame, model: PipelineModel,
     labels = model_labels(model)
     scored = score_requests(requests, model, settings, id_col)
     p = F.col("p")
-    top_label, top_p = top_of(ranked_pairs(labels, p))
+    ranked = scored.select(id_col, "error", "p", ranked_pairs(labels, p).alias("ranked"))
+    top_label, top_p = top_of(F.col("ranked"))
     probs = F.when(p.isNotNull(), probability_map(labels, p))
-    out = scored.select(id_col, "error", top_label.alias("top_label"),
+    out = ranked.select(id_col, "error", top_label.alias("top_label"),
                         top_p.alias("top_probability"), probs.alias("probabilities"))
     if with_json:
         out = out.withColumn("json", result_json(F.col("error"), F.col("probabilities")))

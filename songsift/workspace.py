@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -11,15 +12,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Artefacts that later jobs reuse (merged corpora, models, stream sinks) live
-    here, never on a machine-local temporary folder.
+    here. Only a local-mode session without the setting gets a fresh folder of
+    its own; on a cluster the setting is required, since a machine-local folder
+    is not visible to the executors.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; artefacts need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; artefacts need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="songsift-"))
+        configured = sc.getCheckpointDir()
     return configured.rstrip("/")
 
 
