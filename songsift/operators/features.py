@@ -64,10 +64,18 @@ def token_counts(df: DataFrame, id_col: str,
 
 
 def hashed_tf_rows(df: DataFrame, id_col: str,
-                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per id and bucket holding a kept token, with the bucket's token count."""
+                   settings: ClassifierSettings = DEFAULT_SETTINGS,
+                   one_per_id: bool = False) -> DataFrame:
+    """One row per id and bucket holding a kept token, with the bucket's token count.
+
+    ``one_per_id`` keeps one copy of ids delivered several times as identical
+    rows; the de-duplication shuffles the compact bucket arrays, not the text.
+    """
     hashed = with_term_counts(df.select(id_col, settings.text_col), settings)
-    return hashed.select(id_col, F.inline_outer(sparse_entries("rawFeatures"))).filter(
+    entries = hashed.select(id_col, sparse_entries("rawFeatures").alias("entries"))
+    if one_per_id:
+        entries = entries.dropDuplicates([id_col])
+    return entries.select(id_col, F.inline_outer("entries")).filter(
         F.col("bucket").isNotNull()).select(
         id_col, F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("count"))
 

@@ -112,20 +112,23 @@ def null_marker_counts(sources: dict[str, DataFrame],
 
 def duplicate_lyrics(tagged: DataFrame, source_a: str, source_b: str,
                      settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Texts stored two or more times, exactly equal, with copies per source and label count.
+    """Texts stored two or more times, with copies per source and the number of labels.
 
-    Counting is partially aggregated before the shuffle, so a text copied
-    millions of times costs one small record per map task.
+    Texts are grouped by the MD5 digest of their UTF-8 bytes, the key of the
+    result: the digest is computed before the shuffle, so 32 characters move per
+    text instead of the text itself. Counting is partially aggregated, so a text
+    copied millions of times costs one small record per map task.
     """
     text, label = F.col(settings.text_col), F.col(settings.label_col)
-    groups = tagged.filter(text.isNotNull()).groupBy(text).agg(
+    keyed = tagged.filter(text.isNotNull()).select(
+        F.md5(text).alias("lyrics_md5"), "source", label.alias("_label"))
+    groups = keyed.groupBy("lyrics_md5").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("source") == F.lit(source_a)).alias("copies_a"),
         F.count_if(F.col("source") == F.lit(source_b)).alias("copies_b"),
-        F.count_distinct(label).alias("distinct_genres"),
+        F.count_distinct("_label").alias("distinct_genres"),
     )
-    return groups.filter(F.col("copies") >= 2).select(
-        F.md5(text).alias("lyrics_md5"), "copies", "copies_a", "copies_b", "distinct_genres")
+    return groups.filter(F.col("copies") >= 2)
 
 
 # Reasons a merged row is dropped before training, in reporting order.

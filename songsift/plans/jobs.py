@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from songsift.operators.corpus import check_required_columns, keyed_split, merged_corpus
 from songsift.operators.model import accuracy, fit_classifier
-from songsift.operators.profile import label_distribution, label_list_text
+from songsift.operators.profile import label_list_text
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 from songsift.sources.csv import read_merged_csv, write_csv
 from songsift.sources.models import save_model, try_load
@@ -37,10 +37,16 @@ def merge_corpora(spark: SparkSession, sources: dict[str, DataFrame], output_pat
     merged = merged_corpus(sources)
     write_csv(merged, output_path, mode)
     written = read_merged_csv(spark, output_path)
-    rows = written.count()
-    distribution = label_distribution(written)
+    # One pass gives both the row count and the distribution: rows per label, NULL included.
+    per_label = written.groupBy("genre").agg(F.count(F.lit(1)).alias("rows")).collect()
+    rows = sum(r["rows"] for r in per_label)
+    known = sorted((r for r in per_label if r["genre"] is not None),
+                   key=lambda r: (-r["rows"], r["genre"].encode("utf-8")))
+    distribution = spark.createDataFrame(
+        [(r["genre"], r["rows"], i + 1) for i, r in enumerate(known)],
+        "genre string, rows bigint, rank int")
     log.info("merged corpus has %d rows", rows)
-    for r in distribution.orderBy("rank").collect():
+    for r in known:
         log.info("  %s: %d songs", r["genre"], r["rows"])
     return MergeResult(written, rows, distribution)
 

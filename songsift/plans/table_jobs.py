@@ -52,14 +52,29 @@ def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split(spark, data_dir).filter(~F.col("is_train"))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered request, replays included.
+
+    Replays are identical copies, so jobs compute their small per-request result
+    first and de-duplicate that by request id: the shuffle then moves a few
+    numbers per request instead of its full text.
+    """
+    return read_requests(spark, data_dir)
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.distinct_requests(read_requests(spark, data_dir))
+    """One row per request id, text included (for callers that need the text itself)."""
+    return C.distinct_requests(deliveries(spark, data_dir))
 
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests(spark, data_dir).filter(~missing_text(F.col("lyrics")))
 
 
+def _accepted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries(spark, data_dir).filter(~missing_text(F.col("lyrics")))
+
+
 # --- sources, validation and corpus shaping -----------------------------------------------
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +122,16 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    flags = C.reject_empty_text(read_requests(spark, data_dir))
+    flags = C.reject_empty_text(deliveries(spark, data_dir))
     rejects = artefact_dir(spark, data_dir, "rejected_requests")
     flags.filter(~F.col("accepted")).write.mode("overwrite").parquet(rejects)
     return flags
 
 
 def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests(spark, data_dir).select(
+    return C.distinct_requests(deliveries(spark, data_dir).select(
         "request_id", C.request_error(F.col("lyrics")).alias("error"),
-        (~missing_text(F.col("lyrics"))).alias("has_result"))
+        (~missing_text(F.col("lyrics"))).alias("has_result")))
 
 
 # --- profiles -----------------------------------------------------------------------------
@@ -166,12 +181,12 @@ def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests(spark, data_dir).select(
-        "request_id", char_count(F.col("lyrics")).cast("int").alias("n_chars"))
+    return C.distinct_requests(deliveries(spark, data_dir).select(
+        "request_id", char_count(F.col("lyrics")).cast("int").alias("n_chars")))
 
 
 def text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.text_length_quantiles(requests(spark, data_dir))
+    return P.text_length_quantiles(text_length(spark, data_dir))
 
 
 # --- text features ------------------------------------------------------------------------
@@ -208,10 +223,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = X.with_tokens(accepted_requests(spark, data_dir).select("request_id", "lyrics"), S)
-    return tokens.filter(F.size("filtered_words") == 0).select(
+    tokens = X.with_tokens(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"), S)
+    return C.distinct_requests(tokens.filter(F.size("filtered_words") == 0).select(
         "request_id", F.size("words").cast("int").alias("n_tokens"),
-        char_count(F.col("lyrics")).cast("int").alias("n_chars"))
+        char_count(F.col("lyrics")).cast("int").alias("n_chars")))
 
 
 def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +263,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    hashed = X.hashed_tf_rows(accepted_requests(spark, data_dir).select("request_id", "lyrics"),
-                              "request_id", S).withColumnRenamed("count", "tf")
+    texts = _accepted_deliveries(spark, data_dir).select("request_id", "lyrics")
+    hashed = X.hashed_tf_rows(texts, "request_id", S, one_per_id=True).withColumnRenamed("count", "tf")
     weighted = X.weighted_rows(hashed, _idf(spark, data_dir), S, count_col="tf")
     return weighted.select("request_id", "bucket", "tf", "value")
 
@@ -328,19 +343,21 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
-    scored = model.transform(accepted_requests(spark, data_dir).select("request_id", "lyrics"))
-    return scored.select("request_id", *M.score_arrays(scored))
+    scored = model.transform(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"))
+    return C.distinct_requests(scored.select("request_id", *M.score_arrays(scored)))
 
 
 # --- scoring and result shaping -----------------------------------------------------------
 
 def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify(requests(spark, data_dir), trained_model(spark, data_dir, S), S)
+    scored = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S)
+    return C.distinct_requests(scored)
 
 
 def json_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = classify(requests(spark, data_dir), trained_model(spark, data_dir, S), S,
-                       with_json=True).select("request_id", "json")
+    scored = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S,
+                      with_json=True).select("request_id", "json")
+    results = C.distinct_requests(scored)
     write_json_lines(results, artefact_dir(spark, data_dir, "json_results"))
     return results
 
@@ -354,8 +371,8 @@ def predicted_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _long_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     labels = M.model_labels(model)
-    scored = score_requests(requests(spark, data_dir), model, S).filter(F.col("error").isNull())
-    return R.long_form(scored, "request_id", labels, "p")
+    scored = score_requests(deliveries(spark, data_dir), model, S).filter(F.col("error").isNull())
+    return R.long_form(C.distinct_requests(scored), "request_id", labels, "p")
 
 
 def label_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +386,8 @@ def top_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     labels = M.model_labels(model)
-    scored = score_requests(requests(spark, data_dir), model, S).filter(F.col("error").isNull())
+    scored = score_requests(deliveries(spark, data_dir), model, S).filter(F.col("error").isNull())
+    scored = C.distinct_requests(scored.select("request_id", "p"))
     ranked = scored.select("request_id", R.ranked_pairs(labels, F.col("p")).alias("ranked"))
     return R.ranked_rows(ranked, "request_id", "ranked")
 

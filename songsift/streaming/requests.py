@@ -42,11 +42,20 @@ LOG_SCHEMA = T.StructType([
 
 def read_request_stream(spark: SparkSession, requests_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct requests as they land in ``requests_dir`` (Parquet files)."""
+    """Requests as they land in ``requests_dir`` (Parquet files), replays included."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(requests_dir).dropDuplicates(["request_id"])
+    return reader.parquet(requests_dir)
+
+
+def first_delivery(results: DataFrame) -> DataFrame:
+    """Keeps the first result per request id; later replays add nothing.
+
+    Applied to the compact per-request results rather than to the raw requests,
+    so the stateful shuffle never carries the request texts.
+    """
+    return results.dropDuplicates(["request_id"])
 
 
 def _trigger(writer, trigger: str | dict):
@@ -66,8 +75,9 @@ def start_classify_stream(spark: SparkSession, requests_dir: str, model: Pipelin
 
     The model is fixed when the query starts; a new model needs a restart.
     """
-    results = classify(read_request_stream(spark, requests_dir, max_files_per_trigger), model,
-                       settings, with_json=True)
+    results = first_delivery(classify(read_request_stream(spark, requests_dir,
+                                                          max_files_per_trigger),
+                                      model, settings, with_json=True))
     writer = (results.writeStream.format("json").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, trigger).start()
@@ -94,7 +104,8 @@ def start_validate_stream(spark: SparkSession, requests_dir: str, log_dir: str,
     """
     queries = []
     for name, sink, keep_rejects_only in (("log", log_dir, False), ("rejects", rejects_dir, True)):
-        rows = request_log(read_request_stream(spark, requests_dir, max_files_per_trigger))
+        rows = first_delivery(request_log(read_request_stream(spark, requests_dir,
+                                                              max_files_per_trigger)))
         if keep_rejects_only:
             rows = rows.filter(F.col("error").isNotNull())
         writer = (rows.writeStream.format("parquet").outputMode("append")
