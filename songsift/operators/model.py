@@ -46,14 +46,17 @@ def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
     ])
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int, order_by: list[str]) -> DataFrame:
     """Round-robin repartition when the input has fewer partitions than the cluster has cores.
 
     Round-robin is skew-free whatever the key distribution; large inputs that are
-    already split finely keep their partitioning and pay no shuffle.
+    already split finely keep their partitioning and pay no shuffle. Shuffle
+    fetch order is not fixed, and the forest's bootstrap draws depend on row
+    order, so each partition is then sorted locally: identical rows are
+    interchangeable, which makes the fit repeatable.
     """
     if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
+        return df.repartition(min_partitions).sortWithinPartitions(*order_by)
     return df
 
 
@@ -61,16 +64,23 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
                    settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit all six stages on the training rows only.
 
-    The two needed columns are persisted for the fit (each stage makes its own
-    pass) and released afterwards.
+    The first three stages learn nothing, so the text is tokenized and hashed
+    once and only the sparse term counts and labels are persisted; the weights,
+    label index and forest then fit on them in their own passes. The result is
+    the same six-stage model that fitting the whole pipeline gives.
     """
-    cols = train_rows.select(settings.text_col, settings.label_col)
-    cols = spread(cols, spark.sparkContext.defaultParallelism)
-    cols.persist(StorageLevel.MEMORY_AND_DISK)
+    text, label = settings.text_col, settings.label_col
+    stages = build_pipeline(settings).getStages()
+    featurizer = PipelineModel(stages=stages[:3])
+    cols = spread(train_rows.select(text, label), spark.sparkContext.defaultParallelism,
+                  [text, label])
+    hashed = featurizer.transform(cols).select("rawFeatures", label)
+    hashed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return build_pipeline(settings).fit(cols)
+        learned = Pipeline(stages=stages[3:]).fit(hashed)
     finally:
-        cols.unpersist()
+        hashed.unpersist()
+    return PipelineModel(stages=stages[:3] + learned.stages)
 
 
 def stage_of(model: PipelineModel, kind: type):
