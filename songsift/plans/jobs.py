@@ -9,9 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songsift.operators.corpus import check_required_columns, keyed_split, merged_corpus
+from songsift.functions.text import missing_text
+from songsift.operators.corpus import (
+    check_required_columns, keyed_split, keyed_train_flag, merged_corpus,
+)
 from songsift.operators.model import accuracy, fit_classifier
-from songsift.operators.profile import label_list_text
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 from songsift.sources.csv import read_merged_csv, write_csv
 from songsift.sources.models import save_model, try_load
@@ -66,19 +68,27 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     is the one fitted on the training side; it is not refitted on all rows.
     """
     check_required_columns({"merged corpus": corpus})
-    profile = label_list_text(corpus, settings.label_col).first()
+    # One pass profiles the labels and sizes the split: per label (NULL included),
+    # its usable rows on each side. Only one row per distinct label is collected.
+    text, label = F.col(settings.text_col), F.col(settings.label_col)
+    usable = ~missing_text(text) & label.isNotNull()
+    train = keyed_train_flag(text, settings)
+    per_label = corpus.groupBy(label.alias("label")).agg(
+        F.count_if(usable & train).alias("train_rows"),
+        F.count_if(usable & ~train).alias("test_rows")).collect()
+    names = sorted((r["label"] for r in per_label if r["label"] is not None),
+                   key=lambda x: x.encode("utf-8"))
+    train_rows = sum(r["train_rows"] for r in per_label)
+    test_rows = sum(r["test_rows"] for r in per_label)
     split = keyed_split(corpus, settings)
-    sizes = split.agg(F.count_if("is_train").alias("train_rows"),
-                      F.count_if(~F.col("is_train")).alias("test_rows")).first()
     model = fit_classifier(spark, split.filter("is_train"), settings)
     evaluation = accuracy(model, split.filter(~F.col("is_train")), settings).first()
     if model_path is not None:
         save_model(model, model_path, overwrite)
-    log.info("labels %d (%s), train %d, test %d, accuracy %s", profile["distinct_labels"],
-             profile["labels"], sizes["train_rows"], sizes["test_rows"], evaluation["accuracy"])
+    log.info("labels %d (%s), train %d, test %d, accuracy %s", len(per_label),
+             ", ".join(names), train_rows, test_rows, evaluation["accuracy"])
     report = spark.createDataFrame(
-        [(profile["distinct_labels"], profile["labels"], sizes["train_rows"], sizes["test_rows"],
-          evaluation["accuracy"])],
+        [(len(per_label), ", ".join(names), train_rows, test_rows, evaluation["accuracy"])],
         "distinct_labels bigint, labels string, train_rows bigint, test_rows bigint, "
         "accuracy double")
     return TrainResult(model, report)
