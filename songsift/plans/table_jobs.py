@@ -347,6 +347,28 @@ def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_requests(scored.select("request_id", *M.score_arrays(scored)))
 
 
+def holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rows per true genre and predicted genre (a confusion matrix in long form)."""
+    predictions = holdout_predictions(spark, data_dir)
+    return predictions.groupBy("genre", "predicted_genre").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted request, the largest gap between walking the saved trees and the model's score."""
+    model = trained_model(spark, data_dir, S)
+    scored = model.transform(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"))
+    u = F.unwrap_udt("features")
+    rows = C.distinct_requests(scored.select(
+        "request_id", F.map_from_arrays(u["indices"], u["values"]).alias("x"),
+        vector_to_array("probability").alias("probability")))
+    walked = M.walk_forest(rows.select("request_id", "x"), "request_id",
+                           M.forest_nodes(spark, model_location(spark, data_dir)), S)
+    gaps = rows.select("request_id", "probability").join(walked, "request_id")
+    gap = F.array_max(F.zip_with("probability", "walked", lambda a, b: F.abs(a - b)))
+    return gaps.select("request_id", gap.alias("max_abs_diff"),
+                       (gap <= F.lit(1e-12)).alias("agrees"))
+
+
 # --- scoring and result shaping -----------------------------------------------------------
 
 def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:
