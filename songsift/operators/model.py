@@ -115,13 +115,13 @@ def classifier_settings(spark: SparkSession, model: PipelineModel) -> DataFrame:
     rows: list[tuple[int, str, str, str]] = []
     for index, stage in enumerate(model.stages):
         if isinstance(stage, RegexTokenizer):
-            pairs = [("pattern", stage.getPattern()), ("gaps", stage.getGaps()),
+            pairs = [("pattern", stage.getPattern()),
                      ("lower_case", stage.getToLowercase()),
                      ("min_token_length", stage.getMinTokenLength())]
             name = "tokenize"
         elif isinstance(stage, StopWordsRemover):
             pairs = [("words", len(stage.getStopWords())),
-                     ("case_sensitive", stage.getCaseSensitive()), ("locale", stage.getLocale())]
+                     ("case_sensitive", stage.getCaseSensitive())]
             name = "stop_words"
         elif isinstance(stage, HashingTF):
             pairs = [("num_features", stage.getNumFeatures()), ("binary", stage.getBinary())]

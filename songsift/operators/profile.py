@@ -179,13 +179,16 @@ def majority_baseline(split: DataFrame, label_col: str = "genre") -> DataFrame:
         F.when(F.col("test_rows") > 0, F.col("correct_rows") / F.col("test_rows")))
 
 
-def text_length_quantiles(requests: DataFrame, text_col: str = "lyrics",
+def text_length_quantiles(lengths: DataFrame, length_col: str = "n_chars",
                           accuracy: int = 10000) -> DataFrame:
-    """Approximate p50/p90/p99 (rank error at most 1/accuracy) and exact max length."""
-    n = F.char_length(F.col(text_col))
-    lengths = requests.filter(F.col(text_col).isNotNull()).select(n.alias("n"))
+    """Approximate p50/p90/p99 (rank error at most 1/accuracy) and exact max of lengths.
+
+    NULL lengths (missing texts) are left out; the empty text counts as 0.
+    """
+    n = F.col(length_col)
+    values = lengths.filter(n.isNotNull()).select(n.alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
-    return lengths.agg(F.count(F.lit(1)).alias("requests"), q.alias("q"),
-                       F.max("n").alias("max_chars")).select(
+    return values.agg(F.count(F.lit(1)).alias("requests"), q.alias("q"),
+                      F.max("n").alias("max_chars")).select(
         "requests", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"), "max_chars")

@@ -110,6 +110,18 @@ def test_requests_are_deduplicated_and_flagged(spark):
 def test_quantiles_are_ordered(spark):
     df = spark.createDataFrame([(i, "x" * (i % 97)) for i in range(1000)] + [(2000, None)],
                                "request_id long, lyrics string")
-    row = P.text_length_quantiles(df).first()
+    row = P.text_length_quantiles(df.select(F.char_length("lyrics").alias("n_chars"))).first()
     assert row["requests"] == 1000
     assert row["p50"] <= row["p90"] <= row["p99"] <= row["max_chars"] == 96
+
+
+def test_request_length_quantiles_are_within_rank_error(spark, sf_medium):
+    from songsift.plans import table_jobs as J
+    row = J.text_length_quantiles(spark, sf_medium).first()
+    lengths = sorted(r["n_chars"] for r in J.text_length(spark, sf_medium).collect()
+                     if r["n_chars"] is not None)
+    n = len(lengths)
+    assert row["requests"] == n and row["max_chars"] == lengths[-1]
+    for q, value in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
+        ranks = [i for i, v in enumerate(lengths) if v == value]
+        assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
