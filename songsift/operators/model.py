@@ -46,17 +46,15 @@ def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
     ])
 
 
-def spread(df: DataFrame, min_partitions: int, order_by: list[str]) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     """Round-robin repartition when the input has fewer partitions than the cluster has cores.
 
     Round-robin is skew-free whatever the key distribution; large inputs that are
-    already split finely keep their partitioning and pay no shuffle. Shuffle
-    fetch order is not fixed, and the forest's bootstrap draws depend on row
-    order, so each partition is then sorted locally: identical rows are
-    interchangeable, which makes the fit repeatable.
+    already split finely keep their partitioning and pay no shuffle. The order of
+    rows within a partition is not fixed afterwards.
     """
     if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions).sortWithinPartitions(*order_by)
+        return df.repartition(min_partitions)
     return df
 
 
@@ -72,8 +70,11 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
     text, label = settings.text_col, settings.label_col
     stages = build_pipeline(settings).getStages()
     featurizer = PipelineModel(stages=stages[:3])
-    cols = spread(train_rows.select(text, label), spark.sparkContext.defaultParallelism,
-                  [text, label])
+    cols = spread(train_rows.select(text, label), spark.sparkContext.defaultParallelism)
+    # The bootstrap draws follow row order, and an upstream shuffle leaves it
+    # unspecified; a local sort (hash first, so comparisons rarely touch the text)
+    # makes the fit repeatable. Identical rows are interchangeable.
+    cols = cols.sortWithinPartitions(F.xxhash64(text, label), text, label)
     hashed = featurizer.transform(cols).select("rawFeatures", label)
     hashed.persist(StorageLevel.MEMORY_AND_DISK)
     try:

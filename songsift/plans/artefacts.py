@@ -21,7 +21,7 @@ from songsift.workspace import artefact_dir, path_exists
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
 # Bumped whenever the featurisation changes, so older saved models are not reused.
-MODEL_LAYOUT = 1
+MODEL_LAYOUT = 2
 
 
 def model_location(spark: SparkSession, data_dir: str,

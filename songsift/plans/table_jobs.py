@@ -32,16 +32,31 @@ S = DEFAULT_SETTINGS
 
 # --- inputs shared by the jobs -------------------------------------------------------------
 
+def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spreads inputs stored in fewer partitions than there are cores (see ``model.spread``).
+
+    Only for jobs whose results do not depend on row order; text work is CPU
+    bound, so small inputs otherwise leave most cores idle.
+    """
+    return M.spread(df, spark.sparkContext.defaultParallelism)
+
+
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged corpus in stored order (for order-sensitive work: seeded draws, the fit)."""
     return C.merged_corpus(read_sources(spark, data_dir))
 
 
+def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged corpus spread over the cores, for aggregations and scoring."""
+    return _spread(spark, merged(spark, data_dir))
+
+
 def tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.merged_corpus(read_sources(spark, data_dir), tag_source=True)
+    return _spread(spark, C.merged_corpus(read_sources(spark, data_dir), tag_source=True))
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.keyed_split(merged(spark, data_dir), S)
+    return C.keyed_split(corpus(spark, data_dir), S)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +74,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     first and de-duplicate that by request id: the shuffle then moves a few
     numbers per request instead of its full text.
     """
-    return read_requests(spark, data_dir)
+    return _spread(spark, read_requests(spark, data_dir))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,18 +112,19 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     out = artefact_dir(spark, data_dir, "merged_corpus")
-    return jobs.merge_corpora(spark, read_sources(spark, data_dir), out).corpus
+    sources = {name: _spread(spark, df) for name, df in read_sources(spark, data_dir).items()}
+    return jobs.merge_corpora(spark, sources, out).corpus
 
 
 def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     out = artefact_dir(spark, data_dir, "csv_write")
-    csvio.write_csv(merged(spark, data_dir), out, mode="overwrite")
+    csvio.write_csv(corpus(spark, data_dir), out, mode="overwrite")
     return csvio.read_merged_csv(spark, out)
 
 
 def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     out = artefact_dir(spark, data_dir, "csv_infer_scan")
-    csvio.write_csv(merged(spark, data_dir), out, mode="overwrite")
+    csvio.write_csv(corpus(spark, data_dir), out, mode="overwrite")
     df = csvio.read_csv_inferred(spark, out)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
@@ -137,11 +153,11 @@ def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles -----------------------------------------------------------------------------
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.row_counts(merged(spark, data_dir), S)
+    return P.row_counts(corpus(spark, data_dir), S)
 
 
 def training_input_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.training_input_rejects(merged(spark, data_dir), S)
+    return P.training_input_rejects(corpus(spark, data_dir), S)
 
 
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +213,7 @@ def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus_a_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CORPUS_A).select("entry_id", "lyrics")
+    return _spread(spark, read_table(spark, data_dir, CORPUS_A).select("entry_id", "lyrics"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +258,7 @@ def top_terms_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.vocabulary_estimate(C.usable_rows(merged(spark, data_dir), S), S)
+    return X.vocabulary_estimate(C.usable_rows(corpus(spark, data_dir), S), S)
 
 
 def _idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +291,7 @@ def label_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = list(X.fit_label_index(training_rows(spark, data_dir), S).labels)
-    return X.label_encode(spark, merged(spark, data_dir), labels, S)
+    return X.label_encode(spark, corpus(spark, data_dir), labels, S)
 
 
 # --- model --------------------------------------------------------------------------------
