@@ -50,3 +50,10 @@ def classify(requests: DataFrame, model: PipelineModel,
     if with_json:
         out = out.withColumn("json", result_json(F.col("error"), F.col("probabilities")))
     return out
+
+
+def classify_texts(spark, texts: list[str | None], model: PipelineModel,
+                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Scores a few caller-supplied texts, one result row per text, in the given order."""
+    from songsift.sources.inline import inline_texts
+    return classify(inline_texts(spark, texts), model, settings, with_json=True).orderBy("request_id")
