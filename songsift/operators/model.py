@@ -78,10 +78,16 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
     hashed = featurizer.transform(cols).select("rawFeatures", label)
     hashed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        learned = Pipeline(stages=stages[3:]).fit(hashed)
+        if settings.forest_sample_fraction >= 1.0:
+            learned = Pipeline(stages=stages[3:]).fit(hashed).stages
+        else:
+            prepared = Pipeline(stages=stages[3:5]).fit(hashed)
+            sample = prepared.transform(hashed).sample(
+                fraction=settings.forest_sample_fraction, seed=settings.seed)
+            learned = prepared.stages + [stages[5].fit(sample)]
     finally:
         hashed.unpersist()
-    return PipelineModel(stages=stages[:3] + learned.stages)
+    return PipelineModel(stages=stages[:3] + learned)
 
 
 def stage_of(model: PipelineModel, kind: type):

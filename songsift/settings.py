@@ -49,8 +49,12 @@ class ClassifierSettings:
     min_instances_per_node: int = 1
     min_info_gain: float = 0.0
     seed: int = 42
-    # Forest memory budget per aggregation pass; it changes speed, never the trees.
+    # Forest memory budget per aggregation pass (node grouping; part of the model's settings).
     max_memory_mb: int = 256
+    # Share of training rows the forest trains on. MLlib bins every training row
+    # densely (num_features integers), so very large corpora train the forest on a
+    # seeded sample; the weights and label index always use every training row.
+    forest_sample_fraction: float = 1.0
     # Keyed split: md5("<split_seed>:<key>") bucketed into split_buckets.
     split_seed: int = 42
     train_fraction: float = 0.8
