@@ -74,6 +74,7 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     usable = ~missing_text(text) & label.isNotNull()
     train = keyed_train_flag(text, settings)
     per_label = corpus.groupBy(label.alias("label")).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(usable & train).alias("train_rows"),
         F.count_if(usable & ~train).alias("test_rows")).collect()
     names = sorted((r["label"] for r in per_label if r["label"] is not None),
@@ -85,8 +86,10 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     evaluation = accuracy(model, split.filter(~F.col("is_train")), settings).first()
     if model_path is not None:
         save_model(model, model_path, overwrite)
-    log.info("labels %d (%s), train %d, test %d, accuracy %s", len(per_label),
-             ", ".join(names), train_rows, test_rows, evaluation["accuracy"])
+    total = sum(r["rows"] for r in per_label)
+    log.info("labels %d (%s), train %d, test %d, dropped %d, accuracy %s", len(per_label),
+             ", ".join(names), train_rows, test_rows, total - train_rows - test_rows,
+             evaluation["accuracy"])
     report = spark.createDataFrame(
         [(len(per_label), ", ".join(names), train_rows, test_rows, evaluation["accuracy"])],
         "distinct_labels bigint, labels string, train_rows bigint, test_rows bigint, "
