@@ -145,6 +145,16 @@ def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame
     return requests.dropDuplicates([key])
 
 
+def distinct_results(results: DataFrame) -> DataFrame:
+    """One row per request from per-delivery results computed deterministically.
+
+    Replays are identical copies and every result is a function of the row, so
+    whole-row distinct equals keeping one row per request id, and it runs as a
+    hash aggregation instead of a sort-based first-value aggregation.
+    """
+    return results.distinct()
+
+
 def request_error(text: Column) -> Column:
     """The error message for a request with missing or empty text, else NULL."""
     return F.when(missing_text(text), F.lit(NO_LYRICS_ERROR))

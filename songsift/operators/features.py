@@ -69,12 +69,13 @@ def hashed_tf_rows(df: DataFrame, id_col: str,
     """One row per id and bucket holding a kept token, with the bucket's token count.
 
     ``one_per_id`` keeps one copy of ids delivered several times as identical
-    rows; the de-duplication shuffles the compact bucket arrays, not the text.
+    rows; the de-duplication (a hash aggregation over whole rows) shuffles the
+    compact bucket arrays, not the text.
     """
     hashed = with_term_counts(df.select(id_col, settings.text_col), settings)
     entries = hashed.select(id_col, sparse_entries("rawFeatures").alias("entries"))
     if one_per_id:
-        entries = entries.dropDuplicates([id_col])
+        entries = entries.distinct()
     return entries.select(id_col, F.inline_outer("entries")).filter(
         F.col("bucket").isNotNull()).select(
         id_col, F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("count"))

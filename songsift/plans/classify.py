@@ -34,13 +34,18 @@ def score_requests(requests: DataFrame, model: PipelineModel,
 
 def classify(requests: DataFrame, model: PipelineModel,
              settings: ClassifierSettings = DEFAULT_SETTINGS, id_col: str = "request_id",
-             with_json: bool = False) -> DataFrame:
+             with_json: bool = False, one_per_request: bool = False) -> DataFrame:
     """Per request: error, top label and probability, and the label-to-probability map.
 
-    Ties for the top label go to the lowest label in code-point order.
+    Ties for the top label go to the lowest label in code-point order. With
+    ``one_per_request``, replayed deliveries (identical rows) give one result; the
+    de-duplication runs on the compact scores, after scoring, so it never
+    shuffles the texts.
     """
     labels = model_labels(model)
     scored = score_requests(requests, model, settings, id_col)
+    if one_per_request:
+        scored = scored.distinct()
     p = F.col("p")
     ranked = scored.select(id_col, "error", "p", ranked_pairs(labels, p).alias("ranked"))
     top_label, top_p = top_of(F.col("ranked"))

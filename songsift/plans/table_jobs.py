@@ -145,7 +145,7 @@ def reject_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.distinct_requests(deliveries(spark, data_dir).select(
+    return C.distinct_results(deliveries(spark, data_dir).select(
         "request_id", C.request_error(F.col("lyrics")).alias("error"),
         (~missing_text(F.col("lyrics"))).alias("has_result")))
 
@@ -197,7 +197,7 @@ def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.distinct_requests(deliveries(spark, data_dir).select(
+    return C.distinct_results(deliveries(spark, data_dir).select(
         "request_id", char_count(F.col("lyrics")).cast("int").alias("n_chars")))
 
 
@@ -240,7 +240,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = X.with_tokens(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"), S)
-    return C.distinct_requests(tokens.filter(F.size("filtered_words") == 0).select(
+    return C.distinct_results(tokens.filter(F.size("filtered_words") == 0).select(
         "request_id", F.size("words").cast("int").alias("n_tokens"),
         char_count(F.col("lyrics")).cast("int").alias("n_chars")))
 
@@ -360,7 +360,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     scored = model.transform(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"))
-    return C.distinct_requests(scored.select("request_id", *M.score_arrays(scored)))
+    return C.distinct_results(scored.select("request_id", *M.score_arrays(scored)))
 
 
 def holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,9 +374,10 @@ def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     scored = model.transform(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"))
     u = F.unwrap_udt("features")
-    rows = C.distinct_requests(scored.select(
-        "request_id", F.map_from_arrays(u["indices"], u["values"]).alias("x"),
-        vector_to_array("probability").alias("probability")))
+    rows = C.distinct_results(scored.select(
+        "request_id", u["indices"].alias("indices"), u["values"].alias("weights"),
+        vector_to_array("probability").alias("probability"))).select(
+        "request_id", F.map_from_arrays("indices", "weights").alias("x"), "probability")
     walked = M.walk_forest(rows.select("request_id", "x"), "request_id",
                            M.forest_nodes(spark, model_location(spark, data_dir)), S)
     gaps = rows.select("request_id", "probability").join(walked, "request_id")
@@ -388,14 +389,13 @@ def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring and result shaping -----------------------------------------------------------
 
 def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S)
-    return C.distinct_requests(scored)
+    return classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S,
+                    one_per_request=True)
 
 
 def json_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S,
-                      with_json=True).select("request_id", "json")
-    results = C.distinct_requests(scored)
+    results = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S,
+                       with_json=True, one_per_request=True).select("request_id", "json")
     write_json_lines(results, artefact_dir(spark, data_dir, "json_results"))
     return results
 
@@ -410,7 +410,7 @@ def _long_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     labels = M.model_labels(model)
     scored = score_requests(deliveries(spark, data_dir), model, S).filter(F.col("error").isNull())
-    return R.long_form(C.distinct_requests(scored), "request_id", labels, "p")
+    return R.long_form(C.distinct_results(scored), "request_id", labels, "p")
 
 
 def label_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +425,7 @@ def ranked_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(spark, data_dir, S)
     labels = M.model_labels(model)
     scored = score_requests(deliveries(spark, data_dir), model, S).filter(F.col("error").isNull())
-    scored = C.distinct_requests(scored.select("request_id", "p"))
+    scored = C.distinct_results(scored.select("request_id", "p"))
     ranked = scored.select("request_id", R.ranked_pairs(labels, F.col("p")).alias("ranked"))
     return R.ranked_rows(ranked, "request_id", "ranked")
 
