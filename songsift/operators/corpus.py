@@ -163,5 +163,16 @@ def request_error(text: Column) -> Column:
 def reject_empty_text(requests: DataFrame, text_col: str = "lyrics") -> DataFrame:
     """Each distinct request with ``accepted`` and a ``reason`` for rejected ones."""
     text = F.col(text_col)
-    return distinct_requests(requests).select(
-        "request_id", (~missing_text(text)).alias("accepted"), request_error(text).alias("reason"))
+    return distinct_results(requests.select(
+        "request_id", (~missing_text(text)).alias("accepted"), request_error(text).alias("reason")))
+
+
+def write_request_checks(spark: SparkSession, checks: DataFrame, path: str) -> DataFrame:
+    """Writes request checks partitioned by outcome and returns them as written.
+
+    ``<path>/accepted=false`` is the rejects table and ``<path>/accepted=true`` the
+    accepted one; both come out of a single pass over the requests.
+    """
+    checks.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    written = spark.read.schema("request_id long, reason string, accepted boolean").parquet(path)
+    return written.select("request_id", "accepted", "reason")

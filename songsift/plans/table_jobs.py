@@ -21,7 +21,7 @@ from songsift.plans import jobs
 from songsift.plans.artefacts import model_location, remember_model, trained_model
 from songsift.plans.classify import classify, score_requests
 from songsift.sources import csv as csvio
-from songsift.sources.json_results import write_json_lines
+from songsift.sources.json_results import read_json_lines, write_json_lines
 from songsift.sources.models import load_model, save_model
 from songsift.sources.tables import CORPUS_A, CORPUS_B, read_requests, read_sources, read_table
 from songsift.workspace import artefact_dir
@@ -138,10 +138,9 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    flags = C.reject_empty_text(deliveries(spark, data_dir))
-    rejects = artefact_dir(spark, data_dir, "rejected_requests")
-    flags.filter(~F.col("accepted")).write.mode("overwrite").parquet(rejects)
-    return flags
+    """Accepted and rejected requests, written in one pass; rejects land in their own folder."""
+    path = artefact_dir(spark, data_dir, "request_checks")
+    return C.write_request_checks(spark, C.reject_empty_text(deliveries(spark, data_dir)), path)
 
 
 def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,8 +395,9 @@ def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_results(spark: SparkSession, data_dir: str) -> DataFrame:
     results = classify(deliveries(spark, data_dir), trained_model(spark, data_dir, S), S,
                        with_json=True, one_per_request=True).select("request_id", "json")
-    write_json_lines(results, artefact_dir(spark, data_dir, "json_results"))
-    return results
+    path = artefact_dir(spark, data_dir, "json_results")
+    write_json_lines(results, path)
+    return read_json_lines(spark, path)
 
 
 def predicted_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
