@@ -165,9 +165,13 @@ def weighted_rows(hashed: DataFrame, weights: DataFrame,
     return hashed.join(w, "bucket").withColumn("value", F.col(count_col) * F.col("idf")).drop("idf")
 
 
-def bucket_collisions(train_rows: DataFrame, spark: SparkSession,
+def bucket_collisions(train_rows: DataFrame, weights: DataFrame,
                       settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Distinct training terms per bucket, the bucket's document frequency and first term."""
+    """Distinct training terms per bucket, the bucket's document frequency and first term.
+
+    ``weights`` is the IDF table fitted on the same rows (see :func:`idf_table`);
+    its document frequency is the bucket's.
+    """
     tokens = with_tokens(train_rows.select(settings.text_col), settings)
     terms = (tokens.select(F.explode_outer("filtered_words").alias("term"))
              .filter(F.col("term").isNotNull()).distinct())
@@ -175,8 +179,7 @@ def bucket_collisions(train_rows: DataFrame, spark: SparkSession,
         terms.withColumn("one", F.array("term")))
     per_bucket = bucketed.select(F.unwrap_udt("v")["indices"][0].alias("bucket"), "term").groupBy(
         "bucket").agg(F.count(F.lit(1)).alias("terms"), F.min("term").alias("first_term"))
-    idf = idf_table(spark, fit_idf(train_rows, settings))
-    df_side = _weights_side(idf.select("bucket", "doc_freq"), settings.num_features)
+    df_side = _weights_side(weights.select("bucket", "doc_freq"), settings.num_features)
     return per_bucket.join(df_side, "bucket").select(
         F.col("bucket").cast("int"), "terms", "doc_freq", "first_term")
 

@@ -50,3 +50,15 @@ def trained_model(spark: SparkSession, data_dir: str,
         model = train_and_evaluate(spark, corpus, path, settings).model
     _MODELS[key] = model
     return model
+
+
+def existing_model(spark: SparkSession, data_dir: str,
+                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel | None:
+    """The trained model of ``data_dir`` if one is already at hand, without training one."""
+    path = model_location(spark, data_dir, settings)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _MODELS and path_exists(spark, path):
+        model = try_load(path)[0]
+        if model is not None:
+            _MODELS[key] = model
+    return _MODELS.get(key)

@@ -7,6 +7,7 @@ sources and corpus shaping, profiles, text features, model, and result shaping.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from songsift.operators import model as M
 from songsift.operators import profile as P
 from songsift.operators import results as R
 from songsift.plans import jobs
-from songsift.plans.artefacts import model_location, remember_model, trained_model
+from songsift.plans.artefacts import (
+    existing_model, model_location, remember_model, trained_model,
+)
 from songsift.plans.classify import classify, score_requests
 from songsift.sources import csv as csvio
 from songsift.sources.json_results import read_json_lines, write_json_lines
@@ -261,7 +264,13 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.idf_table(spark, X.fit_idf(training_rows(spark, data_dir), S))
+    """IDF weights of the training rows: the trained model's own stage when there is one
+    (the same weights, without another pass over the corpus), else a fresh fit."""
+    model = existing_model(spark, data_dir, S)
+    weights = M.stage_of(model, IDFModel) if model is not None else None
+    if weights is None:
+        weights = X.fit_idf(training_rows(spark, data_dir), S)
+    return X.idf_table(spark, weights)
 
 
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +278,7 @@ def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.bucket_collisions(training_rows(spark, data_dir), spark, S)
+    return X.bucket_collisions(training_rows(spark, data_dir), _idf(spark, data_dir), S)
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,14 @@ def test_vocabulary_estimate_close_to_exact(spark, sf_medium):
              .select(F.explode("filtered_words").alias("t")).distinct().count())
     assert abs(est["approx_terms"] - exact) <= 0.05 * exact
     assert est["buckets"] == 10000
+
+
+def test_model_weights_equal_a_fresh_idf_fit(spark, sf_small):
+    from pyspark.ml.feature import IDFModel
+    from songsift.operators import model as M
+    from songsift.plans import table_jobs as J
+    from songsift.plans.artefacts import trained_model
+    stage = M.stage_of(trained_model(spark, sf_small), IDFModel)
+    fresh = X.fit_idf(J.training_rows(spark, sf_small), S)
+    assert stage.idf.toArray().tolist() == fresh.idf.toArray().tolist()
+    assert list(stage.docFreq) == list(fresh.docFreq) and stage.numDocs == fresh.numDocs
