@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from songsift.operators.corpus import merged_corpus
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
-from songsift.sources.models import try_load
+from songsift.sources.models import load_model, try_load
 from songsift.sources.tables import read_sources
 from songsift.workspace import artefact_dir, path_exists
 
@@ -37,15 +37,21 @@ def remember_model(spark: SparkSession, path: str, model: PipelineModel) -> None
 
 def trained_model(spark: SparkSession, data_dir: str,
                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
-    """The model trained on ``data_dir``'s corpora, training and saving it if needed."""
+    """The model trained on ``data_dir``'s corpora; trained and saved when none exists yet.
+
+    Something at the model's location that does not load is a fault: the job
+    fails instead of scoring with another model (running the training job
+    replaces it).
+    """
     from songsift.plans.jobs import train_and_evaluate
 
     path = model_location(spark, data_dir, settings)
     key = (spark.sparkContext.applicationId, path)
     if key in _MODELS:
         return _MODELS[key]
-    model = try_load(path)[0] if path_exists(spark, path) else None
-    if model is None:
+    if path_exists(spark, path):
+        model = load_model(path)
+    else:
         corpus = merged_corpus(read_sources(spark, data_dir))
         model = train_and_evaluate(spark, corpus, path, settings).model
     _MODELS[key] = model
