@@ -70,6 +70,14 @@ def hashing_tf(input_col: str = "filtered_words", output_col: str = "rawFeatures
 
 
 def sparse_entries(vector_col: str) -> Column:
-    """Array of (bucket, value) structs of a sparse ML vector, without densifying it."""
+    """Array of (bucket, value) structs of an ML vector's non-zero entries.
+
+    Sparse vectors (vector type 0, what the hashing stage emits) are read as
+    stored, without densifying; a dense vector contributes its non-zero slots.
+    """
     u = F.unwrap_udt(F.col(vector_col))
-    return F.arrays_zip(u["indices"].alias("bucket"), u["values"].alias("value"))
+    sparse = F.arrays_zip(u["indices"].alias("bucket"), u["values"].alias("value"))
+    slots = F.sequence(F.lit(0), F.size(u["values"]) - 1)
+    dense = F.filter(F.arrays_zip(slots.alias("bucket"), u["values"].alias("value")),
+                     lambda e: e["value"] != F.lit(0.0))
+    return F.when(u["type"] == F.lit(0), sparse).otherwise(dense)

@@ -146,3 +146,13 @@ def test_model_weights_equal_a_fresh_idf_fit(spark, sf_small):
     fresh = X.fit_idf(J.training_rows(spark, sf_small), S)
     assert stage.idf.toArray().tolist() == fresh.idf.toArray().tolist()
     assert list(stage.docFreq) == list(fresh.docFreq) and stage.numDocs == fresh.numDocs
+
+
+def test_entries_of_dense_and_sparse_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+    from songsift.functions.text import sparse_entries
+    df = spark.createDataFrame([(0, Vectors.sparse(5, [1, 3], [2.0, 1.0])),
+                                (1, Vectors.dense([0.0, 4.0, 0.0]))], ["id", "v"])
+    got = {r["id"]: [(e["bucket"], e["value"]) for e in r["e"]]
+           for r in df.select("id", sparse_entries("v").alias("e")).collect()}
+    assert got == {0: [(1, 2.0), (3, 1.0)], 1: [(1, 4.0)]}
