@@ -156,3 +156,17 @@ def test_entries_of_dense_and_sparse_vectors(spark):
     got = {r["id"]: [(e["bucket"], e["value"]) for e in r["e"]]
            for r in df.select("id", sparse_entries("v").alias("e")).collect()}
     assert got == {0: [(1, 2.0), (3, 1.0)], 1: [(1, 4.0)]}
+
+
+def test_unicode_tokens_match_a_brute_force_tokenizer(spark, sf_medium):
+    import regex
+    from songsift.plans import table_jobs as J
+    word = regex.compile(r"[\p{Alphabetic}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\x{200C}\x{200D}]+")
+    texts = {r["entry_id"]: r["lyrics"] for r in
+             spark.read.parquet(f"{sf_medium}/lyric_corpus_a.parquet").collect()}
+    got: dict[int, list[tuple[int, str]]] = {}
+    for r in J.tokenize_unicode(spark, sf_medium).collect():
+        got.setdefault(r["entry_id"], []).append((r["position"], r["token"]))
+    for entry_id, text in texts.items():
+        expected = word.findall(text.lower()) if text is not None else []
+        assert [t for _, t in sorted(got.get(entry_id, []))] == expected, entry_id
