@@ -161,7 +161,7 @@ def test_entries_of_dense_and_sparse_vectors(spark):
 def test_unicode_tokens_match_a_brute_force_tokenizer(spark, sf_medium):
     import regex
     from songsift.plans import table_jobs as J
-    word = regex.compile(r"[\p{Alphabetic}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\x{200C}\x{200D}]+")
+    word = regex.compile(r"[\p{Alphabetic}\p{Mn}\p{Me}\p{Mc}\p{Nd}\p{Pc}\u200c\u200d]+")
     texts = {r["entry_id"]: r["lyrics"] for r in
              spark.read.parquet(f"{sf_medium}/lyric_corpus_a.parquet").collect()}
     got: dict[int, list[tuple[int, str]]] = {}
