@@ -137,7 +137,8 @@ def random_split_sizes(corpus: DataFrame, seed: int = 42, train_weight: float =
     return (flagged.agg(F.count(F.lit(1)).alias("total_rows"),
                         F.count_if(F.col("t")).alias("train_rows"),
                         F.count_if(~F.col("t")).alias("test_rows"))
-            .withColumn("train_share", F.col("train_rows") / F.col("total_rows")))
+            .withColumn("train_share", F.when(F.col("total_rows") > 0,
+                                              F.col("train_rows") / F.col("total_rows"))))
 
 
 def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:

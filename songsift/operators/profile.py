@@ -72,7 +72,7 @@ def label_variants(corpus: DataFrame, label_col: str = "genre") -> DataFrame:
     and hyphens are kept. ``main_spelling`` has most rows, ties to the lowest.
     """
     label = F.col(label_col)
-    normal = F.lower(F.regexp_replace(label, r"^(?U)\s+|(?U)\s+$", ""))
+    normal = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
     spellings = (corpus.filter(label.isNotNull())
                  .groupBy(normal.alias("normal_form"), label.alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("rows")))

@@ -125,3 +125,18 @@ def test_request_length_quantiles_are_within_rank_error(spark, sf_medium):
     for q, value in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
         ranks = [i for i, v in enumerate(lengths) if v == value]
         assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_empty_inputs_give_empty_or_zero_results(spark):
+    empty = spark.createDataFrame([], "genre string, lyrics string")
+    row = C.random_split_sizes(empty).first()
+    assert (row["total_rows"], row["train_rows"], row["train_share"]) == (0, 0, None)
+    assert {r["reason"]: r["rows"] for r in P.training_input_rejects(empty).collect()} == {
+        "missing_lyrics": 0, "missing_genre": 0, "usable": 0}
+    assert P.majority_baseline(C.keyed_split(empty)).first()["accuracy"] is None
+
+
+def test_label_normal_form_trims_any_edge_white_space(spark):
+    df = spark.createDataFrame([("\tHip Hop \n",), ("hip hop",), ("hip-hop",)], "genre string")
+    rows = P.label_variants(df).collect()
+    assert [(r["normal_form"], r["spellings"]) for r in rows] == [("hip hop", 2)]
