@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songsift.functions.text import hashing_tf, stop_words_remover, tokenizer
+from songsift.operators.partitions import spread
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
 STAGE_NAMES = ("tokenize", "stop_words", "hashing", "weights", "label_index", "forest")
@@ -46,18 +47,6 @@ def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
     ])
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin repartition when the input has fewer partitions than the cluster has cores.
-
-    Round-robin is skew-free whatever the key distribution; large inputs that are
-    already split finely keep their partitioning and pay no shuffle. The order of
-    rows within a partition is not fixed afterwards.
-    """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def fit_classifier(spark: SparkSession, train_rows: DataFrame,
                    settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit all six stages on the training rows only.

@@ -18,6 +18,7 @@ from songsift.operators import features as X
 from songsift.operators import model as M
 from songsift.operators import profile as P
 from songsift.operators import results as R
+from songsift.operators.partitions import spread
 from songsift.plans import jobs
 from songsift.plans.artefacts import (
     existing_model, model_location, remember_model, trained_model,
@@ -36,12 +37,12 @@ S = DEFAULT_SETTINGS
 # --- inputs shared by the jobs -------------------------------------------------------------
 
 def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spreads inputs stored in fewer partitions than there are cores (see ``model.spread``).
+    """Spreads inputs stored in fewer partitions than there are cores (see ``partitions.spread``).
 
     Only for jobs whose results do not depend on row order; text work is CPU
     bound, so small inputs otherwise leave most cores idle.
     """
-    return M.spread(df, spark.sparkContext.defaultParallelism)
+    return spread(df, spark.sparkContext.defaultParallelism)
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
