@@ -22,10 +22,8 @@ from songsift.functions.text import hashing_tf, stop_words_remover, tokenizer
 from songsift.operators.partitions import spread
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
-STAGE_NAMES = ("tokenize", "stop_words", "hashing", "weights", "label_index", "forest")
-
-
 def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
+    """The unfitted six stages: tokenize, stop words, hashing, weights, label index, forest."""
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label",
         numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=settings.max_bins,
