@@ -17,6 +17,8 @@ from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 _TEXT = "_tokenized_text"
 # Largest weight table that is broadcast to every task; beyond it the join shuffles.
 MAX_BROADCAST_BUCKETS = 4_000_000
+# Largest label index that is broadcast; beyond it the join shuffles.
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def with_tokens(df: DataFrame, settings: ClassifierSettings = DEFAULT_SETTINGS,
@@ -194,10 +196,14 @@ def fit_label_index(train_rows: DataFrame,
 
 
 def label_index_table(spark: SparkSession, labels: list[str]) -> DataFrame:
-    """(label, index) pairs of a fitted label index; as many rows as classes."""
+    """(label_index, genre) rows of a fitted label index; as many rows as classes."""
     return spark.createDataFrame(list(enumerate(labels)), "label_index int, genre string")
 
 
+def _labels_side(index: DataFrame, k: int) -> DataFrame:
+    return F.broadcast(index) if k <= MAX_BROADCAST_LABELS else index
+
+
 def label_index_with_counts(spark: SparkSession, train_rows: DataFrame,
                             settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The fitted label index joined with each label's training row count."""
@@ -205,7 +211,8 @@ def label_index_with_counts(spark: SparkSession, train_rows: DataFrame,
     label = settings.label_col
     index = label_index_table(spark, list(model.labels)).withColumnRenamed("genre", label)
     counts = train_rows.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))
-    return counts.join(F.broadcast(index), label).select(label, "label_index", "train_rows")
+    side = _labels_side(index, len(model.labels))
+    return counts.join(side, label).select(label, "label_index", "train_rows")
 
 
 def label_encode(spark: SparkSession, corpus: DataFrame, labels: list[str],
@@ -215,6 +222,6 @@ def label_encode(spark: SparkSession, corpus: DataFrame, labels: list[str],
     k = len(labels)
     index = label_index_table(spark, labels).withColumnRenamed("genre", label)
     values = corpus.select(label).distinct()
-    joined = values.join(F.broadcast(index), label, "left")
+    joined = values.join(_labels_side(index, k), label, "left")
     return joined.select(label, F.coalesce(F.col("label_index"), F.lit(k)).cast("double")
                          .alias("label"))
