@@ -56,3 +56,21 @@ def test_missing_path_fails_naming_it(spark, scratch):
     os.makedirs(empty)
     with pytest.raises(FileNotFoundError):
         read_source_csv(spark, empty, T.StructType(CORPUS_B_SCHEMA.fields))
+
+
+def test_merging_csv_sources_equals_merging_the_tables(spark, sf_small, scratch):
+    from songsift.operators.corpus import merged_corpus
+    from songsift.plans import jobs
+    from songsift.sources.tables import read_sources
+    tables = read_sources(spark, sf_small)
+    csv_sources = {}
+    for name, df in tables.items():
+        path = os.path.join(scratch, name)
+        write_csv(df.repartition(2), path)
+        csv_sources[name] = read_source_csv(spark, path, df.schema)
+    result = jobs.merge_corpora(spark, csv_sources, os.path.join(scratch, "merged"))
+    expected = sorted(map(tuple, merged_corpus(tables).collect()), key=str)
+    assert sorted(map(tuple, result.corpus.collect()), key=str) == expected
+    assert result.rows == len(expected)
+    assert sum(r["rows"] for r in result.distribution.collect()) == sum(
+        1 for r in expected if r[3] is not None)
