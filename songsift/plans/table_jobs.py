@@ -435,6 +435,17 @@ def holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.groupBy("genre", "predicted_genre").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def holdout_accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rows, correct predictions and accuracy per source corpus."""
+    model = trained_model(spark, data_dir, S)
+    test = C.keyed_split(tagged(spark, data_dir), S).filter(~F.col("is_train"))
+    scored = model.transform(test.select("source", "genre", "lyrics"))
+    hit = F.col("label") == F.col("prediction")
+    return scored.groupBy("source").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(hit).alias("correct_rows")).withColumn(
+        "accuracy", F.col("correct_rows") / F.col("test_rows"))
+
+
 def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted request, the largest gap between walking the saved trees and the model's score."""
     model = trained_model(spark, data_dir, S)
