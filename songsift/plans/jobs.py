@@ -34,7 +34,8 @@ def merge_corpora(spark: SparkSession, sources: dict[str, DataFrame], output_pat
     """Validate, align, union and write the sources as lossless CSV, then profile the result.
 
     The returned corpus is read back from the written files, which also cuts the
-    lineage for later jobs.
+    lineage for later jobs. The profile collects one row per distinct label, as
+    many as a label index fitted on the corpus would hold.
     """
     merged = merged_corpus(sources)
     write_csv(merged, output_path, mode)
@@ -65,7 +66,9 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     """Profile labels, split by key, fit on the training side, score the hold-out, save.
 
     Rows with missing text or label are dropped before the split. The saved model
-    is the one fitted on the training side; it is not refitted on all rows.
+    is the one fitted on the training side; it is not refitted on all rows. Only
+    model-sized results reach the Spark driver: one row per distinct label (the
+    label index holds as many) and one row of accuracy counts.
     """
     check_required_columns({"merged corpus": corpus})
     # One pass profiles the labels and sizes the split: per label (NULL included),
