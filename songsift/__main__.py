@@ -5,6 +5,8 @@ Commands:
   train     --data DIR --model PATH           fit on the keyed training side, evaluate, save
   classify  --data DIR --model PATH --out P   score every request, one JSON line per request
   build     --data DIR --merged P --model P   merge and train only where artefacts are absent
+  stream    --landing DIR --model P --sink P --checkpoint P [--once]
+                                              score request files as they land (JSON lines)
 
 ``--data`` is a folder holding the lyric_corpus_a, lyric_corpus_b and
 classify_requests Parquet tables.
@@ -36,6 +38,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--data", required=True)
     build.add_argument("--merged", required=True)
     build.add_argument("--model", required=True)
+    stream = sub.add_parser("stream", help="score request files as they land")
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--model", required=True)
+    stream.add_argument("--sink", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--trigger", default="1 minute", help="processing-time interval")
+    stream.add_argument("--once", action="store_true",
+                        help="consume what has landed, then stop")
     return parser
 
 
@@ -65,6 +75,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "build":
         jobs.build_if_missing(spark, read_sources(spark, args.data), args.merged,
                               args.model).show(truncate=False)
+    elif args.command == "stream":
+        from songsift.streaming.requests import start_classify_stream
+        query = start_classify_stream(spark, args.landing, load_model(args.model), args.sink,
+                                      args.checkpoint,
+                                      trigger="availableNow" if args.once else args.trigger)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(str(query.exception()))
     return 0
 
 

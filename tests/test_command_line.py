@@ -18,3 +18,15 @@ def test_build_then_classify(spark, sf_small, scratch):
         f"{sf_small}/classify_requests.parquet").select("request_id").distinct().count()
     assert all(("error" in line["result"]) or abs(sum(line["result"].values()) - 1) < 1e-9
                for line in lines)
+
+
+def test_stream_once(spark, sf_small, scratch):
+    merged, model = os.path.join(scratch, "merged"), os.path.join(scratch, "model")
+    assert main(["build", "--data", sf_small, "--merged", merged, "--model", model]) == 0
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(f"{sf_small}/classify_requests.parquet").write.parquet(landing)
+    sink = os.path.join(scratch, "sink")
+    assert main(["stream", "--landing", landing, "--model", model, "--sink", sink,
+                 "--checkpoint", os.path.join(scratch, "ckpt"), "--once"]) == 0
+    assert spark.read.json(sink).count() == spark.read.parquet(landing).select(
+        "request_id").distinct().count()
