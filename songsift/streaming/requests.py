@@ -84,7 +84,11 @@ def start_classify_stream(spark: SparkSession, requests_dir: str, model: Pipelin
 
 
 def read_classify_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed results of a classify stream."""
+    """The committed results of a classify stream.
+
+    Always read with the declared schema: inference would turn the probability
+    map into struct fields, which clash for labels that differ only in case.
+    """
     return spark.read.schema(RESULT_SCHEMA).json(sink_dir)
 
 

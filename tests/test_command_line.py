@@ -28,5 +28,7 @@ def test_stream_once(spark, sf_small, scratch):
     sink = os.path.join(scratch, "sink")
     assert main(["stream", "--landing", landing, "--model", model, "--sink", sink,
                  "--checkpoint", os.path.join(scratch, "ckpt"), "--once"]) == 0
-    assert spark.read.json(sink).count() == spark.read.parquet(landing).select(
+    # Labels differing only in case ("Country", "country") need the declared schema.
+    from songsift.streaming.requests import read_classify_sink
+    assert read_classify_sink(spark, sink).count() == spark.read.parquet(landing).select(
         "request_id").distinct().count()
