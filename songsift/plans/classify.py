@@ -16,25 +16,27 @@ from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
 def score_requests(requests: DataFrame, model: PipelineModel,
                    settings: ClassifierSettings = DEFAULT_SETTINGS,
-                   id_col: str = "request_id") -> DataFrame:
+                   id_col: str = "request_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """Every request with ``error`` and its k class probabilities ``p`` (NULL on errors).
 
     Missing or empty text becomes an error row; any other text, even one without
     a single token, is scored. Scoring is a narrow, shuffle-free projection.
+    ``carry`` names request columns passed through unchanged.
     """
     labels = model_labels(model)
     text = F.col(settings.text_col)
-    staged = requests.select(id_col, request_error(text).alias("error"),
+    staged = requests.select(id_col, *carry, request_error(text).alias("error"),
                              F.coalesce(text, F.lit("")).alias(settings.text_col))
     scored = model.transform(staged)
     ok = F.col("error").isNull()
-    return scored.select(id_col, "error",
+    return scored.select(id_col, *carry, "error",
                          F.when(ok, class_probabilities("probability", len(labels))).alias("p"))
 
 
 def classify(requests: DataFrame, model: PipelineModel,
              settings: ClassifierSettings = DEFAULT_SETTINGS, id_col: str = "request_id",
-             with_json: bool = False, one_per_request: bool = False) -> DataFrame:
+             with_json: bool = False, one_per_request: bool = False,
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """Per request: error, top label and probability, and the label-to-probability map.
 
     Ties for the top label go to the lowest label in code-point order. With
@@ -43,15 +45,15 @@ def classify(requests: DataFrame, model: PipelineModel,
     shuffles the texts.
     """
     labels = model_labels(model)
-    scored = score_requests(requests, model, settings, id_col)
+    scored = score_requests(requests, model, settings, id_col, carry)
     if one_per_request:
         scored = scored.distinct()
     p = F.col("p")
-    ranked = scored.select(id_col, "error", "p", ranked_pairs(labels, p).alias("ranked"))
+    ranked = scored.select(id_col, *carry, "error", "p", ranked_pairs(labels, p).alias("ranked"))
     top_label, top_p = top_of(F.col("ranked"))
     probs = F.when(p.isNotNull(), probability_map(labels, p))
     out = ranked.select(id_col, "error", top_label.alias("top_label"),
-                        top_p.alias("top_probability"), probs.alias("probabilities"))
+                        top_p.alias("top_probability"), probs.alias("probabilities"), *carry)
     if with_json:
         out = out.withColumn("json", result_json(F.col("error"), F.col("probabilities")))
     return out

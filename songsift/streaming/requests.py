@@ -49,13 +49,21 @@ def read_request_stream(spark: SparkSession, requests_dir: str,
     return reader.parquet(requests_dir)
 
 
-def first_delivery(results: DataFrame) -> DataFrame:
+def first_delivery(results: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Keeps the first result per request id; later replays add nothing.
 
     Applied to the compact per-request results rather than to the raw requests,
-    so the stateful shuffle never carries the request texts.
+    so the stateful shuffle never carries the request texts. By default every
+    request id seen stays in the state, so a replay is recognised however late
+    it comes and no row is dropped for lateness. ``dedup_horizon`` (for example
+    ``"7 days"``) bounds the state instead: ids are forgotten once the arrival-time
+    watermark passes them, and rows arriving behind the watermark are dropped, so
+    it only suits streams whose replays and stragglers come within the horizon.
     """
-    return results.dropDuplicates(["request_id"])
+    if dedup_horizon is None:
+        return results.dropDuplicates(["request_id"])
+    return (results.withWatermark("received_at", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["request_id"]))
 
 
 def _trigger(writer, trigger: str | dict):
@@ -70,14 +78,16 @@ def start_classify_stream(spark: SparkSession, requests_dir: str, model: Pipelin
                           sink_dir: str, checkpoint_dir: str,
                           settings: ClassifierSettings = DEFAULT_SETTINGS,
                           max_files_per_trigger: int | None = None,
-                          trigger: str | dict = "availableNow") -> StreamingQuery:
+                          trigger: str | dict = "availableNow",
+                          dedup_horizon: str | None = None) -> StreamingQuery:
     """Score each new request independently and append results as JSON lines.
 
-    The model is fixed when the query starts; a new model needs a restart.
+    The model is fixed when the query starts; a new model needs a restart. See
+    :func:`first_delivery` for ``dedup_horizon``.
     """
-    results = first_delivery(classify(read_request_stream(spark, requests_dir,
-                                                          max_files_per_trigger),
-                                      model, settings, with_json=True))
+    scored = classify(read_request_stream(spark, requests_dir, max_files_per_trigger),
+                      model, settings, with_json=True, carry=("received_at",))
+    results = first_delivery(scored, dedup_horizon).drop("received_at")
     writer = (results.writeStream.format("json").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, trigger).start()
@@ -101,15 +111,17 @@ def request_log(stream: DataFrame, text_col: str = "lyrics") -> DataFrame:
 def start_validate_stream(spark: SparkSession, requests_dir: str, log_dir: str,
                           rejects_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None,
-                          trigger: str | dict = "availableNow") -> list[StreamingQuery]:
+                          trigger: str | dict = "availableNow",
+                          dedup_horizon: str | None = None) -> list[StreamingQuery]:
     """Log every distinct request's length and error; append rejected ones to a rejects sink.
 
     Two queries over the same source, each with its own checkpoint and sink.
     """
     queries = []
     for name, sink, keep_rejects_only in (("log", log_dir, False), ("rejects", rejects_dir, True)):
-        rows = first_delivery(request_log(read_request_stream(spark, requests_dir,
-                                                              max_files_per_trigger)))
+        rows = first_delivery(
+            request_log(read_request_stream(spark, requests_dir, max_files_per_trigger)),
+            dedup_horizon)
         if keep_rejects_only:
             rows = rows.filter(F.col("error").isNotNull())
         writer = (rows.writeStream.format("parquet").outputMode("append")
