@@ -11,9 +11,10 @@ import hashlib
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from songsift.operators.corpus import merged_corpus
+from songsift.operators.partitions import spread
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 from songsift.sources.models import load_model, try_load
 from songsift.sources.tables import read_sources
@@ -21,7 +22,17 @@ from songsift.workspace import artefact_dir, path_exists
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
 # Bumped whenever the featurisation changes, so older saved models are not reused.
-MODEL_LAYOUT = 2
+MODEL_LAYOUT = 3
+
+
+def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged corpus that ``data_dir``'s model is trained on, spread over the cores.
+
+    Every path that trains the shared model starts from this same frame, so the
+    fitted trees do not depend on which job trained it.
+    """
+    return spread(merged_corpus(read_sources(spark, data_dir)),
+                  spark.sparkContext.defaultParallelism)
 
 
 def model_location(spark: SparkSession, data_dir: str,
@@ -52,8 +63,7 @@ def trained_model(spark: SparkSession, data_dir: str,
     if path_exists(spark, path):
         model = load_model(path)
     else:
-        corpus = merged_corpus(read_sources(spark, data_dir))
-        model = train_and_evaluate(spark, corpus, path, settings).model
+        model = train_and_evaluate(spark, training_corpus(spark, data_dir), path, settings).model
     _MODELS[key] = model
     return model
 

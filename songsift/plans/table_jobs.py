@@ -21,7 +21,7 @@ from songsift.operators import results as R
 from songsift.operators.partitions import spread
 from songsift.plans import jobs
 from songsift.plans.artefacts import (
-    existing_model, model_location, remember_model, trained_model,
+    existing_model, model_location, remember_model, trained_model, training_corpus,
 )
 from songsift.plans.classify import classify, score_requests
 from songsift.sources import csv as csvio
@@ -46,7 +46,7 @@ def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged corpus in stored order (for order-sensitive work: seeded draws, the fit)."""
+    """The merged corpus in stored order (for order-sensitive work such as seeded draws)."""
     return C.merged_corpus(read_sources(spark, data_dir))
 
 
@@ -354,7 +354,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile labels, split by key, fit the classifier, score the hold-out, save the model."""
     path = model_location(spark, data_dir)
-    result = jobs.train_and_evaluate(spark, merged(spark, data_dir), path, S)
+    result = jobs.train_and_evaluate(spark, training_corpus(spark, data_dir), path, S)
     remember_model(spark, path, result.model)
     return result.report
 
