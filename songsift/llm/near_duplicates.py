@@ -38,6 +38,7 @@ _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF
 
 SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
                           T.StructField("rare", T.ArrayType(T.LongType()))])
+CONTENTS = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.BinaryType())])
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -116,6 +117,7 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     groups = connected_components(_share_rare_shingles(signed, over, under))
     members = signed.groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n")).join(
         groups.select(F.col("node").alias("set"), F.col("root").alias("group")), "set")
+    members = saved(members, "candidate-groups")
     links = _compare(texts, members, words, over, under)
     linked = connected_components(links).select(F.col("node").alias("set"), "root")
     own = signed.select("key", "n", "set").join(linked, "set", "left").withColumn(
@@ -158,12 +160,17 @@ def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under:
     task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks)).cast("string")).otherwise(
         F.concat_ws("/", F.lit("group"), "group", F.least("part", "other"), F.greatest("part", "other")))
     placed = placed.select("key", "set", "group", task.alias("task"))
-    packed = per_value(lambda: lambda value: shingle_set(value, words).tobytes(), T.BinaryType())
-    # Rows with one key may hold different texts; the set tells which one is meant.
-    found = texts.join(members.select(F.col("key").alias("k")).distinct(), F.col("key").eqNullSafe(F.col("k"))
-                       ).select("key", packed(F.col("text")).alias("shingles"))
-    digest = per_value(lambda: lambda value: xxhash.xxh3_64_intdigest(value) - (1 << 63), T.LongType())
-    sets = found.select(digest(F.col("shingles")).alias("set"), "shingles").dropDuplicates(["set"])
+
+    def contents(value: str | None) -> dict:
+        shingles = shingle_set(value, words).tobytes()
+        return {"set": xxhash.xxh3_64_intdigest(shingles) - (1 << 63), "shingles": shingles}
+
+    # Rows with one key may hold different texts; the set tells which one is meant. Written
+    # out first, because Spark would otherwise compute the sets before dropping other texts.
+    wanted = members.select(F.col("key").alias("k")).distinct()
+    sets = saved(texts.join(wanted, F.col("key").eqNullSafe(F.col("k"))).select(
+        per_value(lambda: contents, CONTENTS)(F.col("text")).alias("s")).select("s.*"),
+        "shingle-sets").dropDuplicates(["set"])
     rows = placed.join(sets, "set").select("task", "group", "set", "shingles")
 
     def link(task_rows: pd.DataFrame) -> pd.DataFrame:
