@@ -33,7 +33,7 @@ COUNTERS, PIECES = 1 << 22, 64
 BINS = 64
 LEAF = 32
 #: Shingles that one task holds for comparison.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 1_000_000
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
@@ -132,8 +132,10 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
 
 def _share_rare_shingles(signed: DataFrame, over: int, under: int) -> DataFrame:
     """Edges between sets that share a rare shingle and have sizes that can be similar."""
-    rare = signed.select(F.explode("rare").alias("shingle"), "n", "set").groupBy(
-        "shingle", "n", "set").agg(F.lit(1))
+    # Copies first become one row, so that a text copied everywhere weighs no more than any.
+    unique = signed.where("n > 0").groupBy("set").agg(F.first("n").cast("int").alias("n"),
+                                                      F.first("rare").alias("rare"))
+    rare = unique.select(F.explode("rare").alias("shingle"), "n", "set")
     by_size = Window.partitionBy("shingle").orderBy("n", "set")
     smaller = F.lag("n").over(by_size)
     # Where the size jumps too far, no set before is similar to any set after.

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+#: Results that a worker gathers before it passes them on.
+_ROWS = 256
+
 
 def per_value(prepare: Callable[[], Callable], result: DataType) -> Callable[[Column], Column]:
     """A column function that applies ``prepare()``'s result to every value.
@@ -27,7 +30,9 @@ def per_value(prepare: Callable[[], Callable], result: DataType) -> Callable[[Co
         try:
             function = prepare()
             for batch in batches:
-                yield pa.array([function(value.as_py()) for value in batch], type=arrow_type)
+                for at in range(0, len(batch), _ROWS):
+                    yield pa.array([function(value.as_py()) for value in batch.slice(at, _ROWS)],
+                                   type=arrow_type)
         finally:
             gc.enable()
 
