@@ -1,7 +1,7 @@
 """Documents whose sets of word shingles overlap almost entirely, joined exactly.
 
-1. Two sets this similar share one of their rarest shingles. Documents that do are drawn
-   into one group of candidates.
+1. Two sets this similar share one of their rarest shingles, those with the rarest words.
+   Documents that do are drawn into one group of candidates.
 2. In a group, shingles are hashed into a few dozen bins. The counts per bin make a
    document a point, and the points are packed into an R-tree. The smaller of two counts,
    summed over the bins, bounds the overlap of two documents or of two tree nodes.
@@ -28,7 +28,7 @@ from songsift.llm.components import connected_components
 from songsift.llm.saved import saved
 from songsift.llm.text_columns import per_value
 
-#: Counters for how common shingles are, and the pieces they are added up in.
+#: Counters for how common words are, and the pieces they are added up in.
 COUNTERS, PIECES = 1 << 22, 64
 BINS = 64
 LEAF = 32
@@ -41,36 +41,45 @@ SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set",
 CONTENTS = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.BinaryType())])
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles; fewer words make one shingle.
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of a text's words, which ASCII white space separates; A-Z count as lower case."""
+    words = (text or "").encode().lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
-    Words are separated by ASCII white space, and A-Z count as lower case.
+
+def shingle_set(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct 64-bit hashes of a text's shingles, and where each first begins.
+
+    A text with fewer words is one shingle, and a text without words has none.
     """
-    found = (text or "").encode().lower().split()
-    if not found:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    width = min(words, len(found))
-    mixed = np.full(len(found) - width + 1, width, np.uint64)
+    if not len(hashes):
+        return hashes, np.zeros(0, np.int64)
+    width = min(words, len(hashes))
+    mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        mixed = (mixed ^ hashes[i:len(found) - width + 1 + i]) * _MIX[0]
+        mixed = (mixed ^ hashes[i:len(hashes) - width + 1 + i]) * _MIX[0]
         mixed ^= mixed >> np.uint64(29)
         mixed *= _MIX[1]
-    return np.unique(mixed ^ (mixed >> np.uint64(32)))
+    return np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True)
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - int(math.log2(COUNTERS)))).astype(np.int64)
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - int(math.log2(COUNTERS)))).astype(np.int64)
+def _rarest_word(counts: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """For the shingles that begin at ``starts``, the lowest count among their words."""
+    width = min(words, len(counts))
+    return np.min([counts[starts + i] for i in range(width)], axis=0)
 
 
-def shingle_counters(texts: DataFrame, words: int) -> np.ndarray:
-    """How many texts hold a shingle, in a table of fixed size shared by hash."""
+def word_counters(texts: DataFrame) -> np.ndarray:
+    """How many texts hold a word, in a table of fixed size; words that share a place add up."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                # Distinct shingles seldom share a counter, so one addition each is close.
-                total[_counter(shingle_set(text, words))] += np.uint32(1)
+                total[_counter(word_hashes(text))] += np.uint32(1)  # repeated places count once
         yield pd.DataFrame({"piece": range(PIECES), "counts": [
             zlib.compress(part.tobytes(), 1) for part in np.split(total, PIECES)]})
 
@@ -101,16 +110,21 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     """
     spark, (over, under) = documents.sparkSession, similarity
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    shared = spark.sparkContext.broadcast(shingle_counters(texts, words))
+    shared = spark.sparkContext.broadcast(word_counters(texts))
 
     def signature(value: str | None) -> dict:
-        shingles = shingle_set(value, words)
-        n = len(shingles)
-        # Sets that similar differ in so few shingles that one of these is in both.
-        first = n - -(-over * n // under) + 1 if n else 0
-        order = np.lexsort((shingles, shared.value[_counter(shingles)]))[:first]
+        hashes = word_hashes(value)
+        shingles, starts = shingle_set(hashes, words)
+        n, rare = len(shingles), shingles[:0]
+        if n:
+            # Sets that similar differ in so few shingles that one of these is in both.
+            first = n - -(-over * n // under) + 1
+            commonness = _rarest_word(shared.value[_counter(hashes)], starts, words)
+            order = np.lexsort((shingles, commonness))[:first]
+            # A word in no other text can't be in a shared shingle.
+            rare = shingles[order[commonness[order] > 1]]
         return {"n": n, "set": xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63),
-                "rare": shingles[order].view(np.int64).tolist()}
+                "rare": rare.view(np.int64).tolist()}
 
     signed = saved(texts.select("key", per_value(lambda: signature, SIGNATURE)(F.col("text")).alias("s")
                                 ).select("key", "s.*"), "shingle-signatures")
@@ -164,7 +178,7 @@ def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under:
     placed = placed.select("key", "set", "group", task.alias("task"))
 
     def contents(value: str | None) -> dict:
-        shingles = shingle_set(value, words).tobytes()
+        shingles = shingle_set(word_hashes(value), words)[0].tobytes()
         return {"set": xxhash.xxh3_64_intdigest(shingles) - (1 << 63), "shingles": shingles}
 
     # Rows with one key may hold different texts; the set tells which one is meant. Written
