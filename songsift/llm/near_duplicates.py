@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -32,11 +32,13 @@ from songsift.llm.text_columns import per_value
 COUNTERS, PIECES = 1 << 22, 64
 BINS = 64
 LEAF = 32
-#: Shingles that one task holds for comparison.
+#: Points and shingles that one task holds for comparison.
+TASK_POINTS = 10_000
 TASK_SHINGLES = 1_000_000
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
+                          T.StructField("point", T.BinaryType()),
                           T.StructField("rare", T.ArrayType(T.LongType()))])
 CONTENTS = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.BinaryType())])
 
@@ -67,6 +69,12 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - int(math.log2(COUNTERS)))).astype(np.int64)
 
 
+def point(shingles: np.ndarray) -> np.ndarray:
+    """How many of the shingles fall into each bin."""
+    bins = (shingles * _MIX[2] >> np.uint64(64 - int(math.log2(BINS)))).astype(np.int64)
+    return np.bincount(bins, minlength=BINS).astype(np.int32)
+
+
 def _rarest_word(counts: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
     """For the shingles that begin at ``starts``, the lowest count among their words."""
     width = min(words, len(counts))
@@ -124,14 +132,15 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
             # A word in no other text can't be in a shared shingle.
             rare = shingles[order[commonness[order] > 1]]
         return {"n": n, "set": xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63),
-                "rare": rare.view(np.int64).tolist()}
+                "point": point(shingles).tobytes(), "rare": rare.view(np.int64).tolist()}
 
     signed = saved(texts.select("key", per_value(lambda: signature, SIGNATURE)(F.col("text")).alias("s")
                                 ).select("key", "s.*"), "shingle-signatures")
-    groups = connected_components(_share_rare_shingles(signed, over, under))
-    members = signed.groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n")).join(
-        groups.select(F.col("node").alias("set"), F.col("root").alias("group")), "set")
-    members = saved(members, "candidate-groups")
+    sets = signed.groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"),
+                                     F.first("point").alias("point"))
+    members = _grouped(sets, connected_components(_share_rare_shingles(signed, over, under)))
+    # Sharing a passage is enough to get this far. The bounds leave the real candidates.
+    members = _grouped(members.drop("group"), connected_components(_within_bounds(members, over, under)))
     links = _compare(texts, members, words, over, under)
     linked = connected_components(links).select(F.col("node").alias("set"), "root")
     own = signed.select("key", "n", "set").join(linked, "set", "left").withColumn(
@@ -160,23 +169,44 @@ def _share_rare_shingles(signed: DataFrame, over: int, under: int) -> DataFrame:
     return edges.where("head != set").select("head", "set").distinct()
 
 
-def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under: int) -> DataFrame:
-    """The links that hold each candidate group's components together.
+def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    return saved(sets.join(groups.select(F.col("node").alias("set"), F.col("root").alias("group")), "set"),
+                 "candidate-groups")
+
 
-    A task gets as many groups as fit its memory. A larger group is cut into parts, and a
-    task gets two of them, so that every pair meets once.
+def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``members`` with a ``task``, such that every pair of a group meets in one.
+
+    A task gets as many groups as fit ``limit``. A larger group is cut into parts, and a
+    task gets two of them.
     """
-    sizes = members.groupBy("group").agg(F.sum("n").alias("total")).withColumn(
-        "parts", F.ceil(F.col("total") / TASK_SHINGLES))
+    sizes = members.groupBy("group").agg(F.sum(weight).alias("total")).withColumn(
+        "parts", F.ceil(F.col("total") / limit))
     whole = sizes.where("parts = 1").agg(F.sum("total")).first()[0] or 0
-    tasks = max(8, math.ceil(8 * whole / TASK_SHINGLES))
+    tasks = max(8, math.ceil(4 * whole / limit))
     part = F.pmod(F.xxhash64("set"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = members.join(sizes, "group").withColumn("part", part).withColumn("other", other)
     task = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("group"), F.lit(tasks)).cast("string")).otherwise(
         F.concat_ws("/", F.lit("group"), "group", F.least("part", "other"), F.greatest("part", "other")))
-    placed = placed.select("key", "set", "group", task.alias("task"))
+    return placed.select(*members.columns, task.alias("task"))
+
 
+def _within_bounds(members: DataFrame, over: int, under: int) -> DataFrame:
+    """Links that connect all sets of a group whose points allow enough overlap."""
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = []
+        for _, group in rows.groupby("group"):
+            points = np.stack([np.frombuffer(p, np.int32) for p in group["point"]])
+            pairs += linked_pairs(group["set"].to_numpy(), points, over, under)
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+    return _dealt(members, F.lit(1), TASK_POINTS).select("task", "group", "set", "point").groupBy(
+        "task").applyInPandas(link, "a long, b long")
+
+
+def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under: int) -> DataFrame:
+    """Links that connect all similar sets of each candidate group."""
     def contents(value: str | None) -> dict:
         shingles = shingle_set(word_hashes(value), words)[0].tobytes()
         return {"set": xxhash.xxh3_64_intdigest(shingles) - (1 << 63), "shingles": shingles}
@@ -187,47 +217,54 @@ def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under:
     sets = saved(texts.join(wanted, F.col("key").eqNullSafe(F.col("k"))).select(
         per_value(lambda: contents, CONTENTS)(F.col("text")).alias("s")).select("s.*"),
         "shingle-sets").dropDuplicates(["set"])
+    placed = _dealt(members.select("group", "set", "n"), F.col("n"), TASK_SHINGLES)
     rows = placed.join(sets, "set").select("task", "group", "set", "shingles")
 
     def link(task_rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = [pair for _, group in task_rows.groupby("group")
-                 for pair in linked_pairs(group["set"].to_numpy(), [
-                     np.frombuffer(s, np.uint64) for s in group["shingles"]], over, under)]
+        pairs = []
+        for _, group in task_rows.groupby("group"):
+            shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+            pairs += linked_pairs(group["set"].to_numpy(), np.stack(list(map(point, shingles))),
+                                  over, under, shingles)
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("task").applyInPandas(link, "a long, b long")
 
 
-def linked_pairs(names: np.ndarray, sets: list[np.ndarray], over: int, under: int) -> list[tuple]:
-    """Pairs of similar sets that connect all similar sets; at most one fewer than sets."""
-    sizes = np.array([len(s) for s in sets])
-    # The set made of the commonest shingles tends to be what the others were copied from.
-    flat = np.concatenate(sets)
-    _, inverse, counts = np.unique(flat, return_inverse=True, return_counts=True)
-    ends = np.cumsum(sizes)
-    typical = np.add.reduceat(counts[inverse], ends - sizes) / sizes
-    points = np.stack([np.bincount((s * _MIX[2] >> np.uint64(58)).astype(np.int64), minlength=BINS)
-                       for s in sets]).astype(np.int32)
-    tree = [order[at:at + LEAF] for order in [np.lexsort((*points.T[:4], sizes))]
-            for at in range(0, len(sets), LEAF)]
-    tops, least = (np.stack([points[leaf].max(0) for leaf in tree]),
-                   np.array([sizes[leaf].min() for leaf in tree]))
-    parent = np.arange(len(sets))  # kept flat: each set points straight at its component
+def linked_pairs(names: np.ndarray, points: np.ndarray, over: int, under: int,
+                 sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all similar sets; at most one fewer than sets.
+
+    Without ``sets``, pairs are similar if their points allow it.
+    """
+    sizes, order = points.sum(1), np.arange(len(points))
+    if sets is not None:
+        # The set made of the commonest shingles tends to be what the others were copied from.
+        _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        typical = np.add.reduceat(counts[inverse], np.cumsum(sizes) - sizes) / sizes
+        order = np.argsort(-typical, kind="stable")
+    by_place = np.lexsort((*points.T[:4], sizes))
+    leaves = [by_place[at:at + LEAF] for at in range(0, len(points), LEAF)]
+    tops = np.stack([points[leaf].max(0) for leaf in leaves])
+    least = np.array([sizes[leaf].min() for leaf in leaves])
+    parent = np.arange(len(points))  # kept flat: each set points straight at its component
     pairs = []
-    for i in np.argsort(-typical, kind="stable"):
+    for i in order:
         # overlap / (size + size - overlap) >= over / under
         enough = over * (sizes[i] + least) <= (over + under) * np.minimum(tops, points[i]).sum(1)
-        near = np.concatenate([tree[leaf] for leaf in np.flatnonzero(enough)])
+        near = np.concatenate([leaves[leaf] for leaf in np.flatnonzero(enough)])
         near = near[parent[near] != parent[i]]
         bound = np.minimum(points[near], points[i]).sum(1)
         near = near[over * (sizes[i] + sizes[near]) <= (over + under) * bound]
         for at in range(0, len(near), 1024):
             some = near[at:at + 1024]
-            joined = np.concatenate([sets[j] for j in some])
-            place = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
-            starts = np.cumsum(sizes[some]) - sizes[some]
-            overlap = np.add.reduceat((sets[i][place] == joined).astype(np.int64), starts)
-            for j in some[over * (sizes[i] + sizes[some]) <= (over + under) * overlap]:
+            if sets is not None:
+                joined = np.concatenate([sets[j] for j in some])
+                place = np.minimum(np.searchsorted(sets[i], joined), sizes[i] - 1)
+                starts = np.cumsum(sizes[some]) - sizes[some]
+                overlap = np.add.reduceat((sets[i][place] == joined).astype(np.int64), starts)
+                some = some[over * (sizes[i] + sizes[some]) <= (over + under) * overlap]
+            for j in some:
                 if parent[i] != parent[j]:
                     pairs.append((names[i], names[j]))
                     parent[parent == parent[j]] = parent[i]
