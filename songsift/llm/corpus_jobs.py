@@ -94,15 +94,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
-    documents = read_table(spark, data_dir, "documents")
-    found = decontamination.find_passages(documents, read_table(spark, data_dir, "benchmark"))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(decontamination.ANY_CASE_WORD)), F.lit(0))
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    n_hit = F.coalesce(F.size("hits"), F.lit(0)).cast("long")
-    return documents.select("doc_id", n_words.cast("long").alias("n_words")).join(
-        found, "doc_id", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+    found = decontamination.find_passages(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
 
 

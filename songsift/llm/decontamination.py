@@ -17,7 +17,6 @@ from songsift.llm.saved import saved
 
 #: A word is a run of digits, ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Benchmark words sent to every executor at most; more are joined by a shuffle.
 BROADCAST_WORDS = 1_000_000
 
@@ -32,14 +31,14 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                   text: str = "text", item: str = "item_id", item_text: str = "text",
-                  window: int = 10, anchors: int = 3) -> DataFrame:
+                  window: int = 10, anchors: int = 2) -> DataFrame:
     """Which words of each document lie in a window of a benchmark text.
 
     A window is ``window`` consecutive words of an item; an item with fewer words is one
     window. ``anchors`` is how many of a window's rarest words must meet before texts are
-    compared; it doesn't change the result. Returns, for documents with such words only,
-    ``key``, ``hits`` (their places, from 0) and ``items`` (the distinct items). NULL
-    texts have no words. Rows with equal keys are taken together.
+    compared; it doesn't change the result. Returns one row per row of ``documents``:
+    ``key``, ``n_words``, ``hits`` (places of such words, from 0) and ``items`` (the
+    distinct items, as text). NULL texts have no words, and both arrays are empty then.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"),
                              words_of(F.col(item_text)).alias("item_words")).where(
@@ -47,34 +46,42 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
         "number", F.xxhash64("item", "item_words")).persist()
     terms = items.select(F.explode("item_words").alias("word")).distinct().persist()
     n_terms = terms.count()
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # The documents' words in order: their place in the array is their position.
+    texts = saved(documents.select(F.col(key).alias("key"), F.coalesce(
+        words_of(F.col(text)), F.array().cast("array<string>")).alias("words")), "word-positions")
     # How often each benchmark word occurs: a window's rarest words select its postings.
-    frequency = texts.select(F.explode(words_of(F.col("text"))).alias("word")).join(
+    frequency = texts.select(F.explode("words").alias("word")).join(
         _small(terms, n_terms), "word").groupBy("word").agg(F.count("*").alias("n"))
     frequency = saved(frequency, "benchmark-word-counts")
     windows = _anchored_windows(items, _small(frequency, n_terms), window, anchors)
     windows = windows.persist()
     places = windows.select("number", F.explode("rarest").alias("offset")).distinct().join(
         items, "number").select("number", "offset", F.get("item_words", "offset").alias("word"))
-    wanted = places.select("word").distinct()
-    postings = texts.select("key", F.posexplode(words_of(F.col("text"))).alias("at", "word")).join(
-        _small(wanted, n_terms), "word")
-    postings = saved(postings, "postings")
-    met = postings.join(_small(places, n_terms), "word").groupBy(
-        "key", "number", (F.col("at") - F.col("offset")).alias("start")).agg(
-        F.collect_set("offset").alias("offsets"))
-    per_item = windows.groupBy("number").agg(F.collect_set("rarest").alias("windows")).join(items, "number")
-    complete = F.exists("windows", lambda rarest: F.size(F.array_except(rarest, "offsets")) == 0)
+    postings = texts.select("key", F.posexplode("words").alias("at", "word")).join(
+        _small(places, n_terms), "word")
+    # Which of an item's places met at one start, as bits. Places 64 apart share a bit,
+    # which can only let more through to the comparison.
+    met = postings.groupBy("key", "number", (F.col("at") - F.col("offset")).alias("start")).agg(
+        F.bit_or(_bit(F.col("offset"))).alias("met"))
+    masks = windows.select("number", F.aggregate("rarest", F.lit(0).cast("long"), lambda mask, offset:
+                                                 mask.bitwiseOR(_bit(offset))).alias("mask"))
+    per_item = masks.groupBy("number").agg(F.collect_set("mask").alias("masks")).join(items, "number")
+    complete = F.exists("masks", lambda mask: mask.bitwiseAND(F.col("met")) == mask)
     candidates = met.join(_small(per_item, n_terms), "number").where(complete).groupBy("key").agg(
         F.collect_list(F.struct("item", "item_words", "start")).alias("found"))
-    compared = texts.join(candidates.withColumnRenamed("key", "k"), F.col("key").eqNullSafe(F.col("k")))
-    hits = compared.select("key", _once(words_of(F.col("text")), lambda words: F.filter(
-        F.transform("found", lambda f: F.struct(f["item"].alias("item"), _hits(
-            words, f["item_words"], f["start"], window).alias("hits"))),
-        lambda f: F.size(f["hits"]) > 0)).alias("found"))
-    return hits.where(F.size("found") > 0).select(
-        F.col("key").alias(key), F.array_distinct(F.flatten("found.hits")).alias("hits"),
-        F.array_distinct("found.item").alias("items"))
+    compared = texts.join(candidates.withColumnRenamed("key", "k"), F.col("key").eqNullSafe(F.col("k")), "left")
+    hits = F.filter(F.transform("found", lambda f: F.struct(f["item"].alias("item"), _hits(
+        F.col("words"), f["item_words"], f["start"], window).alias("hits"))), lambda f: F.size(f["hits"]) > 0)
+    return compared.select("key", F.size("words").cast("long").alias("n_words"), _once(hits, lambda found: F.struct(
+        F.array_distinct(F.flatten(found["hits"])).alias("hits"),
+        F.array_distinct(found["item"]).alias("items"))).alias("f")).select(
+        F.col("key").alias(key), "n_words",
+        F.coalesce("f.hits", F.array().cast("array<int>")).alias("hits"),
+        F.coalesce("f.items", F.array().cast("array<string>")).alias("items"))
+
+
+def _bit(offset: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (offset % 64).cast("int"))
 
 
 def _anchored_windows(items: DataFrame, frequency: DataFrame, window: int, anchors: int) -> DataFrame:

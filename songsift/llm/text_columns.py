@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,21 +15,32 @@ from pyspark.sql.types import DataType
 #: Results that a worker gathers before it passes them on.
 _ROWS = 256
 
+_functions: dict[str, Callable] = {}
+
+
+def _kept(name: str, prepare: Callable[[], Callable]) -> Callable:
+    """This worker's function of that name; older ones go, so that memory stays bounded."""
+    if name not in _functions:
+        while len(_functions) > 1:
+            _functions.pop(next(iter(_functions)))
+        _functions[name] = prepare()
+    return _functions[name]
+
 
 def per_value(prepare: Callable[[], Callable], result: DataType) -> Callable[[Column], Column]:
     """A column function that applies ``prepare()``'s result to every value.
 
-    ``prepare`` runs once per task, so tables and caches are built there and not
-    shipped with every batch. Values arrive as ``None`` where the column is NULL.
+    ``prepare`` runs once in each worker, which keeps the result and its caches for the
+    tasks that follow. Values arrive as ``None`` where the column is NULL.
     """
-    arrow_type = to_arrow_type(result)
+    arrow_type, name = to_arrow_type(result), uuid.uuid4().hex
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Caches of many small values hold no cycles, and scanning them again and again
         # would take a third of the time.
         gc.disable()
         try:
-            function = prepare()
+            function = _kept(name, prepare)
             for batch in batches:
                 for at in range(0, len(batch), _ROWS):
                     yield pa.array([function(value.as_py()) for value in batch.slice(at, _ROWS)],
