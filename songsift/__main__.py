@@ -3,6 +3,8 @@
 Commands:
   merge     --data DIR --out PATH             merge the two corpora into lossless CSV
   train     --data DIR --model PATH           fit on the keyed training side, evaluate, save
+            [--num-features N] [--num-trees N] [--max-depth N] [--forest-sample-fraction X]
+            merge and train also take headed CSV sources: --csv PATH ... instead of --data
   classify  --data DIR --model PATH --out P   score every request, one JSON line per request
   build     --data DIR --merged P --model P   merge and train only where artefacts are absent
   stream    --landing DIR --model P --sink P --checkpoint P [--once]
@@ -17,6 +19,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +28,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="songsift", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     merge = sub.add_parser("merge", help="merge the two corpora into lossless CSV")
-    merge.add_argument("--data", required=True)
+    merge.add_argument("--data")
     merge.add_argument("--out", required=True)
     train = sub.add_parser("train", help="fit, evaluate and save the classifier")
-    train.add_argument("--data", required=True)
+    train.add_argument("--data")
     train.add_argument("--model", required=True)
+    for command in (merge, train):
+        command.add_argument("--csv", nargs="+", metavar="PATH",
+                             help="headed CSV sources to merge instead of the tables in --data")
+    for name, kind in (("num-features", int), ("num-trees", int), ("max-depth", int),
+                       ("forest-sample-fraction", float)):
+        train.add_argument(f"--{name}", type=kind)
     classify = sub.add_parser("classify", help="score every request as JSON lines")
     classify.add_argument("--data", required=True)
     classify.add_argument("--model", required=True)
@@ -53,20 +62,32 @@ def main(argv: list[str] | None = None) -> int:
     from songsift.operators.corpus import merged_corpus
     from songsift.plans import jobs
     from songsift.plans.classify import classify
+    from songsift.settings import ClassifierSettings
+    from songsift.sources.csv import read_headed_csv
     from songsift.sources.json_results import write_json_lines
     from songsift.sources.models import load_model
     from songsift.sources.tables import read_requests, read_sources
 
     args = _parser().parse_args(argv)
+    if args.command in ("merge", "train") and bool(args.csv) == bool(args.data):
+        _parser().error("give either --data or --csv")
     logging.basicConfig(level=logging.WARNING, format="%(message)s")
     logging.getLogger("songsift").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"songsift {args.command}").getOrCreate()
+
+    def sources():
+        if args.csv:
+            return {path: read_headed_csv(spark, path) for path in args.csv}
+        return read_sources(spark, args.data)
+
     if args.command == "merge":
-        result = jobs.merge_corpora(spark, read_sources(spark, args.data), args.out)
+        result = jobs.merge_corpora(spark, sources(), args.out)
         print(f"merged corpus: {result.rows} rows at {args.out}")
     elif args.command == "train":
-        corpus = merged_corpus(read_sources(spark, args.data))
-        jobs.train_and_evaluate(spark, corpus, args.model).report.show(truncate=False)
+        given = {f.name: getattr(args, f.name, None) for f in fields(ClassifierSettings)}
+        settings = ClassifierSettings(**{k: v for k, v in given.items() if v is not None})
+        jobs.train_and_evaluate(spark, merged_corpus(sources()), args.model,
+                                settings).report.show(truncate=False)
     elif args.command == "classify":
         results = classify(read_requests(spark, args.data), load_model(args.model),
                            with_json=True, one_per_request=True)

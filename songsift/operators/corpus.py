@@ -168,12 +168,6 @@ def reject_empty_text(requests: DataFrame, text_col: str = "lyrics") -> DataFram
         "request_id", (~missing_text(text)).alias("accepted"), request_error(text).alias("reason")))
 
 
-def write_request_checks(spark: SparkSession, checks: DataFrame, path: str) -> DataFrame:
-    """Writes request checks partitioned by outcome and returns them as written.
-
-    ``<path>/accepted=false`` is the rejects table and ``<path>/accepted=true`` the
-    accepted one; both come out of a single pass over the requests.
-    """
-    checks.write.mode("overwrite").partitionBy("accepted").parquet(path)
-    written = spark.read.schema("request_id long, reason string, accepted boolean").parquet(path)
-    return written.select("request_id", "accepted", "reason")
+def write_rejects(requests: DataFrame, path: str, text_col: str = "lyrics") -> None:
+    """Write each distinct request with missing or empty text, all its columns, to ``path``."""
+    distinct_requests(requests.filter(missing_text(F.col(text_col)))).write.mode("overwrite").parquet(path)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songsift.functions.text import hashing_tf, stop_words_remover, tokenizer
-from songsift.operators.partitions import spread
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
 def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
@@ -57,12 +56,12 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
     text, label = settings.text_col, settings.label_col
     stages = build_pipeline(settings).getStages()
     featurizer = PipelineModel(stages=stages[:3])
-    cols = spread(train_rows.select(text, label), spark.sparkContext.defaultParallelism)
-    # The bootstrap draws follow row order, and an upstream shuffle leaves it
-    # unspecified; a local sort (hash first, so comparisons rarely touch the text)
-    # makes the fit repeatable. Identical rows are interchangeable.
-    cols = cols.sortWithinPartitions(F.xxhash64(text, label), text, label)
-    hashed = featurizer.transform(cols).select("rawFeatures", label)
+    # The bootstrap draws follow partitions and row order. Dealing and sorting the compact
+    # features by a hash of the row makes both the same however the input is stored.
+    # Identical rows are interchangeable.
+    rows = train_rows.select(text, label, F.xxhash64(text, label).alias("row_hash"))
+    hashed = featurizer.transform(rows).select("rawFeatures", label, "row_hash").repartition(
+        settings.fit_partitions, "row_hash").sortWithinPartitions("row_hash", label).drop("row_hash")
     hashed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if settings.forest_sample_fraction >= 1.0:
@@ -196,42 +195,3 @@ def accuracy(model: PipelineModel, test_rows: DataFrame,
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.count_if(hit).alias("correct_rows")).withColumn(
         "accuracy", F.when(F.col("test_rows") > 0, F.col("correct_rows") / F.col("test_rows")))
-
-
-def _max_nodes(settings: ClassifierSettings) -> int:
-    return settings.num_trees * (2 ** (settings.max_depth + 1) - 1)
-
-
-def walk_forest(features: DataFrame, id_col: str, nodes: DataFrame,
-                settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scores rows by walking the exported trees: the mean of the reached leaves' shares.
-
-    ``features`` holds ``id_col`` and ``x``, a map from bucket to weight (absent
-    buckets are 0). Each row is expanded to one path per tree and every level is
-    a broadcast join against the node table, whose size is bounded by the forest
-    settings (trees times nodes of a full tree of the maximum depth), so no step
-    shuffles the rows until the final per-row aggregation.
-    """
-    node_table = nodes.select("tree_id", "node_id", "feature", "threshold", "left_child",
-                              "right_child", "class_shares")
-    limit = _max_nodes(settings)
-    side = F.broadcast(node_table) if limit <= 2_000_000 else node_table
-    paths = features.select(id_col, "x",
-                            F.explode(F.sequence(F.lit(0), F.lit(settings.num_trees - 1)))
-                            .alias("tree_id"), F.lit(0).alias("node_id"))
-    for _ in range(settings.max_depth):
-        step = paths.join(side, ["tree_id", "node_id"])
-        value = F.coalesce(F.try_element_at(F.col("x"), F.col("feature")), F.lit(0.0))
-        nxt = F.when(F.col("class_shares").isNotNull(), F.col("node_id")).when(
-            value <= F.col("threshold"), F.col("left_child")).otherwise(F.col("right_child"))
-        paths = step.select(id_col, "x", "tree_id", nxt.alias("node_id"))
-    leaves = paths.join(side, ["tree_id", "node_id"]).select(
-        id_col, F.struct("tree_id", "class_shares").alias("leaf"))
-    per_row = leaves.groupBy(id_col).agg(F.array_sort(F.collect_list("leaf")).alias("leaves"))
-    first = F.col("leaves")[0]["class_shares"]
-    total = F.aggregate(
-        F.slice(F.col("leaves"), 2, settings.num_trees),
-        first,
-        lambda acc, leaf: F.zip_with(acc, leaf["class_shares"], lambda a, b: a + b))
-    n = F.size("leaves").cast("double")
-    return per_row.select(id_col, F.transform(total, lambda v: v / n).alias("walked"))

@@ -33,19 +33,6 @@ def distinct_labels(corpus: DataFrame, label_col: str = "genre") -> DataFrame:
     return corpus.filter(F.col(label_col).isNotNull()).select(label_col).distinct()
 
 
-def label_list_text(corpus: DataFrame, label_col: str = "genre") -> DataFrame:
-    """One row: distinct labels (NULL counted once) and the non-null ones joined by ", ".
-
-    Labels are reduced to their distinct values first, so only one row per label
-    reaches the final single-task aggregation.
-    """
-    per_label = corpus.select(label_col).distinct()
-    return per_label.agg(
-        F.count(F.lit(1)).alias("distinct_labels"),
-        F.array_join(F.sort_array(F.collect_list(label_col)), ", ").alias("labels"),
-    )
-
-
 def label_distribution(corpus: DataFrame, label_col: str = "genre") -> DataFrame:
     """Rows per non-null label with a unique rank: most rows first, ties by label.
 

@@ -13,26 +13,25 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from songsift.operators.corpus import merged_corpus
-from songsift.operators.partitions import spread
+from songsift.operators.corpus import keyed_split, merged_corpus
+from songsift.operators.model import fit_classifier
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
-from songsift.sources.models import load_model, try_load
+from songsift.sources.models import load_model, save_model
 from songsift.sources.tables import read_sources
 from songsift.workspace import artefact_dir, path_exists
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
 # Bumped whenever the featurisation changes, so older saved models are not reused.
-MODEL_LAYOUT = 3
+MODEL_LAYOUT = 4
 
 
 def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged corpus that ``data_dir``'s model is trained on, spread over the cores.
+    """The merged corpus that ``data_dir``'s model is trained on.
 
     Every path that trains the shared model starts from this same frame, so the
     fitted trees do not depend on which job trained it.
     """
-    return spread(merged_corpus(read_sources(spark, data_dir)),
-                  spark.sparkContext.defaultParallelism)
+    return merged_corpus(read_sources(spark, data_dir))
 
 
 def model_location(spark: SparkSession, data_dir: str,
@@ -68,13 +67,12 @@ def trained_model(spark: SparkSession, data_dir: str,
     return model
 
 
-def existing_model(spark: SparkSession, data_dir: str,
-                   settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel | None:
-    """The trained model of ``data_dir`` if one is already at hand, without training one."""
+def fitted_model(spark: SparkSession, data_dir: str,
+                 settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
+    """A model fitted now on ``data_dir``'s training rows; it replaces the saved one."""
+    rows = keyed_split(training_corpus(spark, data_dir), settings).filter("is_train")
+    model = fit_classifier(spark, rows, settings)
     path = model_location(spark, data_dir, settings)
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _MODELS and path_exists(spark, path):
-        model = try_load(path)[0]
-        if model is not None:
-            _MODELS[key] = model
-    return _MODELS.get(key)
+    save_model(model, path, overwrite=True)
+    remember_model(spark, path, model)
+    return model

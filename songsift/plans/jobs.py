@@ -6,14 +6,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songsift.functions.text import missing_text
-from songsift.operators.corpus import (
-    check_required_columns, keyed_split, keyed_train_flag, merged_corpus,
-)
-from songsift.operators.model import accuracy, fit_classifier
+from songsift.operators.corpus import check_required_columns, keyed_split, merged_corpus
+from songsift.operators.model import accuracy, fit_classifier, stage_of
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 from songsift.sources.csv import read_merged_csv, write_csv
 from songsift.sources.models import save_model, try_load
@@ -41,7 +39,8 @@ def merge_corpora(spark: SparkSession, sources: dict[str, DataFrame], output_pat
     write_csv(merged, output_path, mode)
     written = read_merged_csv(spark, output_path)
     # One pass gives both the row count and the distribution: rows per label, NULL included.
-    per_label = written.groupBy("genre").agg(F.count(F.lit(1)).alias("rows")).collect()
+    # It reads the sources, where only the genre column is scanned.
+    per_label = merged.groupBy("genre").agg(F.count(F.lit(1)).alias("rows")).collect()
     rows = sum(r["rows"] for r in per_label)
     known = sorted((r for r in per_label if r["genre"] is not None),
                    key=lambda r: (-r["rows"], r["genre"].encode("utf-8")))
@@ -71,22 +70,15 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     label index holds as many) and one row of accuracy counts.
     """
     check_required_columns({"merged corpus": corpus})
-    # One pass profiles the labels and sizes the split: per label (NULL included),
-    # its usable rows on each side. Only one row per distinct label is collected.
-    text, label = F.col(settings.text_col), F.col(settings.label_col)
-    usable = ~missing_text(text) & label.isNotNull()
-    train = keyed_train_flag(text, settings)
-    per_label = corpus.groupBy(label.alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(usable & train).alias("train_rows"),
-        F.count_if(usable & ~train).alias("test_rows")).collect()
+    # The profile scans only the labels. The fit and the evaluation count their own rows.
+    per_label = corpus.groupBy(F.col(settings.label_col).alias("label")).agg(
+        F.count(F.lit(1)).alias("rows")).collect()
     names = sorted((r["label"] for r in per_label if r["label"] is not None),
                    key=lambda x: x.encode("utf-8"))
-    train_rows = sum(r["train_rows"] for r in per_label)
-    test_rows = sum(r["test_rows"] for r in per_label)
     split = keyed_split(corpus, settings)
     model = fit_classifier(spark, split.filter("is_train"), settings)
     evaluation = accuracy(model, split.filter(~F.col("is_train")), settings).first()
+    train_rows, test_rows = stage_of(model, IDFModel).numDocs, evaluation["test_rows"]
     if model_path is not None:
         save_model(model, model_path, overwrite)
     total = sum(r["rows"] for r in per_label)

@@ -7,7 +7,6 @@ sources and corpus shaping, profiles, text features, model, and result shaping.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,10 +17,9 @@ from songsift.operators import features as X
 from songsift.operators import model as M
 from songsift.operators import profile as P
 from songsift.operators import results as R
-from songsift.operators.partitions import spread
 from songsift.plans import jobs
 from songsift.plans.artefacts import (
-    existing_model, model_location, remember_model, trained_model, training_corpus,
+    fitted_model, model_location, remember_model, trained_model, training_corpus,
 )
 from songsift.plans.classify import classify, score_requests
 from songsift.sources import csv as csvio
@@ -36,28 +34,19 @@ S = DEFAULT_SETTINGS
 
 # --- inputs shared by the jobs -------------------------------------------------------------
 
-def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spreads inputs stored in fewer partitions than there are cores (see ``partitions.spread``).
-
-    Only for jobs whose results do not depend on row order; text work is CPU
-    bound, so small inputs otherwise leave most cores idle.
-    """
-    return spread(df, spark.sparkContext.defaultParallelism)
-
-
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged corpus in stored order (for order-sensitive work such as seeded draws)."""
     return C.merged_corpus(read_sources(spark, data_dir))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged corpus spread over the cores, for aggregations and scoring."""
-    return _spread(spark, merged(spark, data_dir))
+    """The merged corpus of both sources."""
+    return merged(spark, data_dir)
 
 
 def tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged corpus with a ``source`` column naming each row's table."""
-    return _spread(spark, C.merged_corpus(read_sources(spark, data_dir), tag_source=True))
+    return C.merged_corpus(read_sources(spark, data_dir), tag_source=True)
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +71,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     first and de-duplicate that by request id: the shuffle then moves a few
     numbers per request instead of its full text.
     """
-    return _spread(spark, read_requests(spark, data_dir))
+    return read_requests(spark, data_dir)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +92,10 @@ def _accepted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sources, validation and corpus shaping -----------------------------------------------
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and required column, whether it is present (schemas only)."""
-    return C.require_columns(spark, read_sources(spark, data_dir))
+    """Per source and required column, that it is present; fails naming any that is missing."""
+    sources = read_sources(spark, data_dir)
+    C.check_required_columns(sources)
+    return C.require_columns(spark, sources)
 
 
 def schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +118,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged corpus: validated, aligned, null markers removed, written as lossless CSV, read back."""
     out = artefact_dir(spark, data_dir, "merged_corpus")
-    sources = {name: _spread(spark, df) for name, df in read_sources(spark, data_dir).items()}
+    sources = read_sources(spark, data_dir)
     return jobs.merge_corpora(spark, sources, out).corpus
 
 
@@ -142,8 +133,7 @@ def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged corpus read back from CSV with types inferred from the files."""
     out = artefact_dir(spark, data_dir, "csv_infer_scan")
     csvio.write_csv(corpus(spark, data_dir), out, mode="overwrite")
-    df = csvio.read_csv_inferred(spark, out)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    return csvio.read_csv_inferred(spark, out)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +147,14 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_empty_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted and rejected requests, written in one pass; rejects land in their own folder."""
-    path = artefact_dir(spark, data_dir, "request_checks")
-    return C.write_request_checks(spark, C.reject_empty_text(deliveries(spark, data_dir)), path)
+    """Accepted and rejected requests; the rejected ones are also written to their own table."""
+    C.write_rejects(deliveries(spark, data_dir), rejects_location(spark, data_dir))
+    return C.reject_empty_text(deliveries(spark, data_dir))
+
+
+def rejects_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the rejected requests of ``data_dir`` are written."""
+    return artefact_dir(spark, data_dir, "rejected_requests")
 
 
 def row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +242,7 @@ def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _corpus_a_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids and lyrics of the research corpus."""
-    return _spread(spark, read_table(spark, data_dir, CORPUS_A).select("entry_id", "lyrics"))
+    return read_table(spark, data_dir, CORPUS_A).select("entry_id", "lyrics")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,13 +300,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IDF weights of the training rows: the trained model's own stage when there is one
-    (the same weights, without another pass over the corpus), else a fresh fit."""
-    model = existing_model(spark, data_dir, S)
-    weights = M.stage_of(model, IDFModel) if model is not None else None
-    if weights is None:
-        weights = X.fit_idf(training_rows(spark, data_dir), S)
-    return X.idf_table(spark, weights)
+    """IDF weights fitted on the training rows as they are now."""
+    return X.idf_table(spark, X.fit_idf(training_rows(spark, data_dir), S))
 
 
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,12 +358,12 @@ def build_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every setting of the fitted six-stage classifier."""
-    return M.classifier_settings(spark, trained_model(spark, data_dir, S))
+    return M.classifier_settings(spark, fitted_model(spark, data_dir, S))
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, node and leaf counts of each tree of the fitted forest."""
-    return M.forest_summary(spark, trained_model(spark, data_dir, S))
+    return M.forest_summary(spark, fitted_model(spark, data_dir, S))
 
 
 def forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,23 +436,6 @@ def holdout_accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy", F.col("correct_rows") / F.col("test_rows"))
 
 
-def forest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per accepted request, the largest gap between walking the saved trees and the model's score."""
-    model = trained_model(spark, data_dir, S)
-    scored = model.transform(_accepted_deliveries(spark, data_dir).select("request_id", "lyrics"))
-    u = F.unwrap_udt("features")
-    rows = C.distinct_results(scored.select(
-        "request_id", u["indices"].alias("indices"), u["values"].alias("weights"),
-        vector_to_array("probability").alias("probability"))).select(
-        "request_id", F.map_from_arrays("indices", "weights").alias("x"), "probability")
-    walked = M.walk_forest(rows.select("request_id", "x"), "request_id",
-                           M.forest_nodes(spark, model_location(spark, data_dir)), S)
-    gaps = rows.select("request_id", "probability").join(walked, "request_id")
-    gap = F.array_max(F.zip_with("probability", "walked", lambda a, b: F.abs(a - b)))
-    return gaps.select("request_id", gap.alias("max_abs_diff"),
-                       (gap <= F.lit(1e-12)).alias("agrees"))
-
-
 # --- scoring and result shaping -----------------------------------------------------------
 
 def classify_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,13 @@ def read_source_csv(
     ])
 
 
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed source CSV with its own columns, all as text, without null markers."""
+    columns = spark.read.options(**CSV_DIALECT).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return read_source_csv(spark, path, schema)
+
+
 def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a merged corpus written by :func:`write_csv` under its known schema."""
     return _require_files(spark.read.schema(MERGED_SCHEMA).options(**CSV_DIALECT).csv(path), path)
@@ -67,8 +74,9 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV inferring column types from the files.
 
     Inference costs an extra pass over the data; prefer :func:`read_merged_csv`
-    when the schema is known. Date inference stays off so that release dates such
-    as ``2019-05-01`` are kept verbatim.
+    when the schema is known. Columns of dates such as ``2019-05-01`` stay text. A
+    column of digits only becomes a number, so leading zeros are lost there.
     """
-    df = spark.read.options(**CSV_DIALECT).option("inferSchema", "true").csv(path)
+    df = spark.read.options(**CSV_DIALECT).option("inferSchema", "true").option(
+        "preferDate", "false").csv(path)
     return _require_files(df, path)

@@ -119,11 +119,10 @@ def start_validate_stream(spark: SparkSession, requests_dir: str, log_dir: str,
     """
     queries = []
     for name, sink, keep_rejects_only in (("log", log_dir, False), ("rejects", rejects_dir, True)):
-        rows = first_delivery(
-            request_log(read_request_stream(spark, requests_dir, max_files_per_trigger)),
-            dedup_horizon)
-        if keep_rejects_only:
+        rows = request_log(read_request_stream(spark, requests_dir, max_files_per_trigger))
+        if keep_rejects_only:  # before de-duplication, so that its state holds rejects only
             rows = rows.filter(F.col("error").isNotNull())
+        rows = first_delivery(rows, dedup_horizon)
         writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("path", sink).option("checkpointLocation", f"{checkpoint_dir}/{name}"))
         queries.append(_trigger(writer, trigger).start())

@@ -32,3 +32,20 @@ def test_stream_once(spark, sf_small, scratch):
     from songsift.streaming.requests import read_classify_sink
     assert read_classify_sink(spark, sink).count() == spark.read.parquet(landing).select(
         "request_id").distinct().count()
+
+
+def test_train_from_csv_sources_with_settings(spark, sf_small, scratch):
+    from songsift.operators.model import forest_of
+    from songsift.sources.csv import write_csv
+    from songsift.sources.models import load_model
+    from songsift.sources.tables import read_sources
+
+    paths = []
+    for name, table in read_sources(spark, sf_small).items():
+        paths.append(os.path.join(scratch, name))
+        write_csv(table, paths[-1])
+    merged, model = os.path.join(scratch, "merged"), os.path.join(scratch, "model")
+    assert main(["merge", "--csv", *paths, "--out", merged]) == 0
+    assert main(["train", "--csv", *paths, "--model", model, "--num-trees", "5",
+                 "--forest-sample-fraction", "0.5"]) == 0
+    assert forest_of(load_model(model)).getNumTrees == 5

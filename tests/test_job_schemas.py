@@ -57,7 +57,6 @@ SCHEMAS = {
     "holdout_predictions": "artist_name:string,track_name:string,genre:string,predicted_genre:string,probability:double",
     "holdout_confusion": "genre:string,predicted_genre:string,rows:bigint",
     "forest_score": "request_id:bigint,raw_prediction:array<double>,probability:array<double>,prediction:double",
-    "forest_audit": "request_id:bigint,max_abs_diff:double,agrees:boolean",
     "holdout_accuracy_by_source": "source:string,test_rows:bigint,correct_rows:bigint,accuracy:double",
     "classify_batch": "request_id:bigint,error:string,top_label:string,top_probability:double,probabilities:map<string,double>",
     "json_results": "request_id:bigint,json:string",
