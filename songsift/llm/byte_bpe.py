@@ -23,8 +23,8 @@ from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
 #: States and text chunks a worker remembers before it starts afresh.
-MAX_STATES = 400_000
-MAX_CHUNKS = 300_000
+MAX_STATES = 200_000
+MAX_CHUNKS = 150_000
 _DECODE_CHUNK = 1 << 16
 _ALWAYS = 1 << 60
 
