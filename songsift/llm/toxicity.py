@@ -1,7 +1,7 @@
 """Toxic passages: the maximum-scoring segments of a text's word log-odds.
 
-Each word that marks toxic texts scores its log-odds, every other word a small loss. One
-linear scan finds all maximal segments. How high a segment must score to mean anything
+Each word that marks toxic texts, or begins like such words, scores its log-odds, and every
+other word a small loss. One linear scan finds all maximal segments. How high a segment must score to mean anything
 follows from extreme-value statistics: among ``n`` words without toxic passages, about
 ``K n exp(-S)`` segments reach the score ``S`` by chance.
 """
@@ -9,7 +9,7 @@ follows from extreme-value statistics: among ``n`` words without toxic passages,
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,10 @@ _PASSAGE = [T.StructField("start", T.LongType()), T.StructField("end", T.LongTyp
             T.StructField("score", T.DoubleType())]
 RESULT = T.StructType([T.StructField("score", T.DoubleType()),
                        T.StructField("passages", T.ArrayType(T.StructType(_PASSAGE)))])
+#: Lengths of the word beginnings that are scored like words, for languages rich in endings.
+STEMS = (4, 5, 6, 7)
+#: Words whose scores a worker remembers before it starts afresh.
+_MAX_KNOWN = 200_000
 _CONTEXTS = T.ArrayType(T.StructType([T.StructField("word", T.StringType()),
                                       T.StructField("before", T.StringType())]))
 
@@ -55,18 +59,31 @@ def maximal_segments(steps: list[tuple[float, float]]) -> list[tuple[int, int, f
 
 @dataclass
 class ToxicityModel:
-    """Word scores, the loss of any other word, and the calibration of segment scores."""
+    """Scores of words and beginnings (``begin-``), the loss of any other word, and the
+    calibration of segment scores.
+    """
 
     gains: dict[str, float]
     loss: float
     chance: float = 1.0
     slope: float = 1.0
     middle: float = 0.0
+    _known: dict[str, float] = field(default_factory=dict, repr=False)
+
+    def gain(self, word: str) -> float:
+        """The highest score of the word and its beginnings, or 0."""
+        found = self._known.get(word)
+        if found is None:
+            if len(self._known) >= _MAX_KNOWN:
+                self._known.clear()
+            found = self._known[word] = max(self.gains.get(token, 0.0) for token in (
+                word, *(f"{word[:n]}-" for n in STEMS if len(word) > n)))
+        return found
 
     def segments(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words, and each segment's first and last word with its score."""
         words = list(map(str.lower, _WORD.findall(text or "")))
-        hits = [(i, gain) for i, gain in enumerate(map(self.gains.get, words)) if gain]
+        hits = [(i, gain) for i, gain in enumerate(map(self.gain, words)) if gain]
         steps = [(self.loss * (i - before - 1), gain)
                  for (before, _), (i, gain) in zip([(-1, 0), *hits], hits)]
         return len(words), [(hits[a][0], hits[b][0], s) for a, b, s in maximal_segments(steps)]
@@ -97,16 +114,16 @@ def _contexts(text: str) -> list[dict]:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
                  text: str = "text", toxic: str = "toxic", sample: int = 10_000,
-                 prior: float = 0.01, density: float = 0.05, significance: float = 4.0
-                 ) -> ToxicityModel:
+                 prior: float = 0.1, least: float = 1.0, significance: float = 3.0,
+                 loss: float = 0.1) -> ToxicityModel:
     """Learn word log-odds and their calibration from about ``sample`` labelled texts.
 
     ``sample`` bounds the labelled texts used, picked by a hash of ``key``. A word counts
     once for every different word before it, so copies of a text don't add up. The
     Dirichlet prior spreads ``prior`` times all counts as the classes' common word
-    frequencies. Words whose log-odds lie ``significance`` standard errors above 0 are
-    kept. ``density`` is the share of such words in a toxic passage. Labels other than 0
-    and 1 are left out. Without toxic examples every score is 0.
+    frequencies. Words and beginnings are kept if their log-odds exceed ``least`` and lie
+    ``significance`` standard errors above 0. ``loss`` is what every other word takes off
+    a passage's score. Labels other than 0 and 1 are left out. Without toxic examples every score is 0.
     """
     spark = documents.sparkSession
     known = labels.where(F.col(toxic).isin(0, 1) & F.col(key).isNotNull()).select(
@@ -126,22 +143,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     n_toxic, n_clean = counts.agg(F.sum("t"), F.sum("c")).first()
     if not n_toxic or not n_clean:
         counts.unpersist()
-        return ToxicityModel({}, 0.01, slope=1.0, middle=1e9)
+        return ToxicityModel({}, loss, middle=1e9)
+    stems = [F.when(F.char_length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEMS]
+    tokens = counts.select(F.explode(F.array_compact(F.array("word", *stems))).alias("token"), "t", "c"
+                           ).groupBy("token").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     strength = prior * (n_toxic + n_clean)
     alpha = F.lit(prior) * (F.col("t") + F.col("c"))
     in_toxic, in_clean = F.col("t") + alpha, F.col("c") + alpha
     odds = (F.log(in_toxic / (n_toxic + strength - in_toxic))
             - F.log(in_clean / (n_clean + strength - in_clean)))
-    listed = counts.where(odds > significance * F.sqrt(1 / in_toxic + 1 / in_clean)).select(
-        "word", (in_toxic / (n_toxic + strength)).alias("p1"),
-        (in_clean / (n_clean + strength)).alias("p0")).collect()
+    gains = dict(tokens.select("token", odds.alias("odds")).where(
+        (odds > least) & (odds > significance * F.sqrt(1 / in_toxic + 1 / in_clean))).collect())
     counts.unpersist()
-    if not listed:
-        return ToxicityModel({}, 0.01, slope=1.0, middle=1e9)
-    p1, p0 = sum(r["p1"] for r in listed), sum(r["p0"] for r in listed)
-    gains = {r["word"]: float(np.log(density * r["p1"] / p1 / r["p0"])) for r in listed}
-    model = ToxicityModel({w: g for w, g in gains.items() if g > 0},
-                          float(np.log((1 - p0) / (1 - density))))
+    if not gains:
+        return ToxicityModel({}, loss, middle=1e9)
+    model = ToxicityModel(gains, loss)
     return _calibrate(spark, model, texts)
 
 

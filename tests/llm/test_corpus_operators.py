@@ -149,6 +149,13 @@ def test_maximal_segments():
     assert toxicity.maximal_segments([]) == []
 
 
+def test_words_score_like_their_beginnings():
+    # Made-up scores: "grump-" stands for all longer words that begin so.
+    model = toxicity.ToxicityModel({"bad": 2.0, "grump-": 3.0, "grumpily": 4.0}, 0.5)
+    assert [model.gain(w) for w in ("bad", "badly", "grump", "grumpy", "grumpily")] == [2, 0, 0, 3, 4]
+    assert model.segments("So Grumpy, so bad.") == (4, [(1, 3, 4.5)])
+
+
 def test_models_on_documents_held_out(spark):
     from songsift.llm import corpus_jobs
 
