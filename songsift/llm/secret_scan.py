@@ -21,12 +21,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: Shapes that are no secrets: digests, UUIDs, dates and numbers, and names built from words.
+#: Shapes that are no secrets: digests, UUIDs, dates and numbers.
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
     r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[0-9+/_=-]+|(?:[+/_=-]*(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z](?=[+/_=-]|$)))+[+/_=-]*\d{0,8}"
-    r"(?:[+/_=-]+\d{1,8})*)")
+    r"|[0-9+/_=-]+)")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()),
                                   T.StructField("start", T.LongType()),
@@ -41,8 +40,7 @@ def secret_finder(ranks: dict[bytes, int], max_chars_per_token: float = 2.1):
                                    special_tokens={})
 
     def is_random(string: str) -> bool:
-        return (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-                and not _KNOWN.fullmatch(string)
+        return (not _KNOWN.fullmatch(string)
                 and len(string) < max_chars_per_token * len(vocabulary.encode_ordinary(string)))
 
     def find(text: str | None) -> list[tuple[str, int, int]]:

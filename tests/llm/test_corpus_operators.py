@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -141,6 +143,24 @@ def test_secrets():
     assert find(None) == find("") == []
 
 
+def test_random_letters_are_secrets_and_names_are_not():
+    # Made-up strings.
+    find = secret_scan.secret_finder(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    for string in ("XqvLpzZrTgvKwyBnMshHdkYc", "qxvkzjwpfhgbqmzxtrkv", "qxvkzjwpfhgbqmzxtrkv20240117"):
+        assert find(f"a {string} b") == [("random", 2, 2 + len(string))]
+    for string in ("some-long-identifier-name-2024", "path/to/the/next/chapter", "2024-01-17/2024-02-18",
+                   "0123456789ABCDEF" * 2, "-" * 30):
+        assert find(f"a {string} b") == []
+
+
+def test_long_strings_are_scanned_in_time():
+    # Run apart, so that a scan without end fails instead of holding up the other tests.
+    code = ("import sys; from songsift.llm.secret_scan import secret_finder; "
+            "secret_finder({bytes([i]): i for i in range(256)})(sys.argv[1])")
+    for string in ("thequickbrownfox" * 4 + "1b2", "a-long-name-of-many-words-" * 4 + "x1b2"):
+        subprocess.run([sys.executable, "-c", code, string], check=True, timeout=60)
+
+
 def test_maximal_segments():
     # 4 -5 3 -3 1 2 -2 2 -2 1 5
     assert toxicity.maximal_segments([(0, 4), (5, 3), (3, 1), (0, 2), (2, 2), (2, 1), (0, 5)]) == [
