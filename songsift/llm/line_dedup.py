@@ -105,7 +105,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
                 .where(F.col("documents") >= min_documents)).persist()
     shards = max(1, math.ceil(repeated.count() / SHARD_LINES))
     dropped = _look_up(lines.drop("key"), repeated, shards).groupBy("row_key", "text_hash").agg(
-        F.collect_list("at").alias("places"))
+        F.collect_set("at").alias("places"))  # repeated rows ask for the same places
     joined = rows.join(dropped, ["row_key", "text_hash"], "left")
     keep = per_value(lambda: _remaining, T.StringType())
     others = [F.col("row").getField(c).alias(c) for c in documents.columns

@@ -42,6 +42,14 @@ def test_repeated_lines(documents):
     assert {r["key"] for r in rows} == {"x"}
 
 
+def test_repeated_rows_drop_each_line_once(spark):
+    texts = [(1, f"{SHARED}\nonly here"), (None, f"{SHARED}\nand only here"), (2, SHARED), (3, SHARED), (4, SHARED)]
+    rows = spark.createDataFrame(texts[:2] * 2 + texts, "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(rows).where("doc_id is null or doc_id = 1").collect()
+    assert sorted((r["text"], r["n_lines"], r["n_dropped"]) for r in found) == \
+        [("and only here", 2, 1)] * 3 + [("only here", 2, 1)] * 3
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
     keys = np.unique(keys)
