@@ -34,14 +34,18 @@ def integer_vectors(vectors: DataFrame, key: str, vector: str, scale: int) -> Da
 
 
 def _packed(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """The vectors in about as many groups as needed for ``rows`` each, one packed row a group."""
+    """The vectors in about as many groups as needed for ``rows`` each, one packed row a group.
+
+    Repeated rows meet in one group, which holds them once.
+    """
     groups = max(1, math.ceil(vectors.count() / rows))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
+        group = group.assign(bytes=[np.asarray(v, np.int64).tobytes() for v in group["v"]])
+        group = group.drop_duplicates(["id", "bytes"]).sort_values(["id", "bytes"])
         return pd.DataFrame({"width": group["width"].iloc[:1], name: group[name].iloc[:1],
                              f"{name}_ids": [group["id"].to_numpy(np.int64).tobytes()],
-                             f"{name}_data": [np.stack(group["v"]).astype(np.int64).tobytes()]})
+                             f"{name}_data": [b"".join(group["bytes"])]})
 
     dealt = vectors.withColumn("width", F.size("v")).withColumn(
         name, F.pmod(F.xxhash64("id"), F.lit(groups)))
@@ -55,6 +59,9 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10) ->
     Both tables come from ``integer_vectors``. A vector is no candidate for a query with
     its own id or with another number of components. Returns query_id, rank (from 1),
     vec_id and score. A query with fewer candidates gets them all.
+
+    Repeated rows of either table count once. Different vectors with one id are queries and
+    candidates of their own: each such query returns its own ranks from 1.
     """
     shards, n = _packed(vectors, SHARD, "shard")
     asked, _ = _packed(queries, QUERIES, "block")
@@ -67,18 +74,20 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10) ->
                 ids, query_ids = (np.frombuffer(x, np.int64) for x in (row.shard_ids, row.block_ids))
                 data, asked_for = (np.frombuffer(x, np.int64).reshape(-1, row.width)
                                    for x in (row.shard_data, row.block_data))
-                yield pd.DataFrame(search_shard(ids, data, query_ids, asked_for, k),
-                                   columns=["query_id", "vec_id", "score"], dtype="int64")
+                found = pd.DataFrame(search_shard(ids, data, query_ids, asked_for, k),
+                                     columns=["number", "vec_id", "score"], dtype="int64")
+                yield found.assign(query_id=query_ids[found["number"]], width=row.width)
 
-    best = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = pairs.mapInPandas(search, "query_id long, width int, number long, vec_id long, score long")
+    # All queries with one id and width are in one block, where their numbers differ.
+    order = Window.partitionBy("query_id", "width", "number").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
 def search_shard(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  k: int) -> list[tuple[int, int, int]]:
-    """The best ``k`` of a shard for each query, as (query id, vector id, score)."""
+    """The best ``k`` of a shard for each query, as (place in ``queries``, vector id, score)."""
     # Vectors near the same pivot come to lie together, which keeps block bounds tight.
     pivots = data[::max(1, len(data) // 64)]
     nearest = (data.astype(float) @ pivots.T.astype(float)).argmax(1)
@@ -88,7 +97,7 @@ def search_shard(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queri
     highest, lowest = (f.reduceat(data, starts, axis=0) for f in (np.maximum, np.minimum))
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
     found = []
-    for query_id, query, bound in zip(query_ids, queries, bounds):
+    for number, (query_id, query, bound) in enumerate(zip(query_ids, queries, bounds)):
         best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for block in np.argsort(-bound, kind="stable"):
             # A block that can only tie may still hold a smaller id.
@@ -100,5 +109,5 @@ def search_shard(ids: np.ndarray, data: np.ndarray, query_ids: np.ndarray, queri
             best = np.concatenate([best, (data[part] @ query)[others]])
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
-        found += zip([query_id] * len(best), best_ids, best)
+        found += zip([number] * len(best), best_ids, best)
     return found

@@ -94,6 +94,16 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert sorted(map(tuple, found.collect())) == brute_force.top_scores(rows)
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [i, 1]) for i in range(30)]
+    vectors = spark.createDataFrame(rows * 2, "id long, v array<long>")
+    # Two copies of one query, and another vector with the same id.
+    queries = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), (0, [-1, 0])], "id long, v array<long>")
+    found = vector_search.top_by_inner_product(vectors, queries).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(0, n + 1, 29 - n, 29 - n) for n in range(10)] + [(0, n + 1, n + 1, -n - 1) for n in range(10)])
+
+
 def test_byte_bpe_equals_the_public_tokenizer_and_decodes(spark, documents):
     import tiktoken
 
