@@ -93,14 +93,17 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stands in the benchmark, and in which items."""
+    """How much of each document stands in the benchmark, and in which items.
+
+    ``n_near`` also counts words of passages that were changed a little.
+    """
     found = decontamination.find_passages(read_table(spark, data_dir, "documents"),
-                                          read_table(spark, data_dir, "benchmark"))
+                                          read_table(spark, data_dir, "benchmark"), distance=2)
     n_hit = F.size("hits").cast("long")
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"))
+        (n_hit > 0).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The rarest words of each benchmark window are looked up in the documents. Their postings,
 shifted by the word's place in the benchmark text, must meet at one position; only there
-are the texts compared word by word. Every step is a DataFrame expression.
+are the texts compared word by word. Postings that almost meet show passages with words
+put in, left out or changed. Every step is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from songsift.llm.line_dedup import LOWER, UPPER
 from songsift.llm.saved import saved
@@ -31,7 +33,7 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                   text: str = "text", item: str = "item_id", item_text: str = "text",
-                  window: int = 10, anchors: int = 2) -> DataFrame:
+                  window: int = 10, anchors: int = 2, distance: int | None = None) -> DataFrame:
     """Which words of each document lie in a window of a benchmark text.
 
     A window is ``window`` consecutive words of an item; an item with fewer words is one
@@ -39,6 +41,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     compared; it doesn't change the result. Returns one row per row of ``documents``:
     ``key``, ``n_words``, ``hits`` (places of such words, from 0) and ``items`` (the
     distinct items, as text). NULL texts have no words, and both arrays are empty then.
+
+    With a ``distance``, ``near`` has the places where ``anchors`` (two at least) of the
+    ``anchors + 1`` rarest words of a window stand as in the benchmark, give or take
+    ``distance`` words between them. So one word of each window may be another. Words that
+    no document holds aren't among the rarest, and windows with several are passed over.
     """
     items = benchmark.select(F.col(item).cast("string").alias("item"),
                              words_of(F.col(item_text)).alias("item_words")).where(
@@ -47,37 +54,44 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     terms = items.select(F.explode("item_words").alias("word")).distinct().persist()
     n_terms = terms.count()
     # The documents' words in order: their place in the array is their position.
-    texts = saved(documents.select(F.col(key).alias("key"), F.coalesce(
+    texts = saved(documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(
         words_of(F.col(text)), F.array().cast("array<string>")).alias("words")), "word-positions")
     # How often each benchmark word occurs: a window's rarest words select its postings.
     frequency = texts.select(F.explode("words").alias("word")).join(
         _small(terms, n_terms), "word").groupBy("word").agg(F.count("*").alias("n"))
     frequency = saved(frequency, "benchmark-word-counts")
-    windows = _anchored_windows(items, _small(frequency, n_terms), window, anchors)
-    windows = windows.persist()
+    windows = _anchored_windows(items, _small(frequency, n_terms), window,
+                                 anchors if distance is None else anchors + 1)
+    windows = windows.where(F.col("missing") <= (0 if distance is None else 1)).persist()
     places = windows.select("number", F.explode("rarest").alias("offset")).distinct().join(
         items, "number").select("number", "offset", F.get("item_words", "offset").alias("word"))
-    postings = texts.select("key", F.posexplode("words").alias("at", "word")).join(
+    postings = texts.select("row", F.posexplode("words").alias("at", "word")).join(
         _small(places, n_terms), "word")
     # Which of an item's places met at one start, as bits. Places 64 apart share a bit,
     # which can only let more through to the comparison.
-    met = postings.groupBy("key", "number", (F.col("at") - F.col("offset")).alias("start")).agg(
-        F.bit_or(_bit(F.col("offset"))).alias("met"))
-    masks = windows.select("number", F.aggregate("rarest", F.lit(0).cast("long"), lambda mask, offset:
+    offsets = [] if distance is None else [F.collect_set("offset").alias("offsets")]
+    met = postings.groupBy("row", "number", (F.col("at") - F.col("offset")).alias("start")).agg(
+        F.bit_or(_bit(F.col("offset"))).alias("met"), *offsets)
+    met = met if distance is None else saved(met, "meeting-postings")
+    masks = windows.where("missing = 0").select("number", F.aggregate(F.slice("rarest", 1, anchors), F.lit(0).cast("long"), lambda mask, offset:
                                                  mask.bitwiseOR(_bit(offset))).alias("mask"))
     per_item = masks.groupBy("number").agg(F.collect_set("mask").alias("masks")).join(items, "number")
     complete = F.exists("masks", lambda mask: mask.bitwiseAND(F.col("met")) == mask)
-    candidates = met.join(_small(per_item, n_terms), "number").where(complete).groupBy("key").agg(
+    candidates = met.join(_small(per_item, n_terms), "number").where(complete).groupBy("row").agg(
         F.collect_list(F.struct("item", "item_words", "start")).alias("found"))
-    compared = texts.join(candidates.withColumnRenamed("key", "k"), F.col("key").eqNullSafe(F.col("k")), "left")
+    near = []
+    if distance is not None:
+        candidates = candidates.join(_near_places(met, windows, n_terms, distance, max(2, anchors)), "row", "full")
+        near = [F.coalesce("near", F.array().cast("array<int>")).alias("near")]
+    compared = texts.join(candidates, "row", "left")
     hits = F.filter(F.transform("found", lambda f: F.struct(f["item"].alias("item"), _hits(
         F.col("words"), f["item_words"], f["start"], window).alias("hits"))), lambda f: F.size(f["hits"]) > 0)
-    return compared.select("key", F.size("words").cast("long").alias("n_words"), _once(hits, lambda found: F.struct(
+    return compared.select("key", *near, F.size("words").cast("long").alias("n_words"), _once(hits, lambda found: F.struct(
         F.array_distinct(F.flatten(found["hits"])).alias("hits"),
         F.array_distinct(found["item"]).alias("items"))).alias("f")).select(
         F.col("key").alias(key), "n_words",
         F.coalesce("f.hits", F.array().cast("array<int>")).alias("hits"),
-        F.coalesce("f.items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("f.items", F.array().cast("array<string>")).alias("items"), *["near"] * len(near))
 
 
 def _bit(offset: Column) -> Column:
@@ -85,18 +99,38 @@ def _bit(offset: Column) -> Column:
 
 
 def _anchored_windows(items: DataFrame, frequency: DataFrame, window: int, anchors: int) -> DataFrame:
-    """For every window that can occur, the places in its item of its rarest words."""
+    """For every window, the places in its item of its rarest words that documents hold.
+
+    ``missing`` is how many of its words no document holds. Such a window can't occur whole.
+    """
     word = items.select("number", F.size("item_words").alias("length"),
                         F.posexplode("item_words").alias("offset", "word"))
-    # Words that no document has make all windows around them impossible.
     counted = word.join(frequency, "word", "left").select(
         "number", "length", "offset", F.coalesce("n", F.lit(0)).alias("n"))
     first = F.greatest(F.lit(0), F.col("offset") - window + 1)
     last = F.greatest(F.lit(0), F.least(F.col("offset"), F.col("length") - window))
     in_window = counted.select("number", "offset", "n", F.explode(F.sequence(first, last)).alias("start"))
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("n", "offset"))), 1, anchors)
-    return in_window.groupBy("number", "start").agg(rarest.alias("r"), F.min("n").alias("least")).where(
-        "least > 0").select("number", F.col("r.offset").alias("rarest"))
+    held = F.when(F.col("n") > 0, F.struct("n", "offset"))
+    rarest = F.slice(F.array_sort(F.collect_list(held)), 1, anchors)
+    return in_window.groupBy("number", "start").agg(
+        rarest.alias("r"), F.count_if(F.col("n") == 0).alias("missing")).select(
+        "number", F.col("r.offset").alias("rarest"), "missing")
+
+
+def _near_places(met: DataFrame, windows: DataFrame, n_terms: int, distance: int, least: int) -> DataFrame:
+    """Each row's places of rare words, ``least`` of which begin a window at most ``distance`` apart."""
+    before = Window.partitionBy("row", "number").orderBy("start").rangeBetween(-distance, 0)
+    seen = F.transform("offsets", lambda offset: F.struct(
+        offset.alias("offset"), (F.col("start") + offset).alias("at")))
+    close = met.select("row", "number", "start", seen.alias("seen")).select(
+        "row", "number", F.flatten(F.collect_list("seen").over(before)).alias("close")).where(
+        F.size(F.array_distinct("close.offset")) > 1)
+    per_item = windows.where(F.size("rarest") > 1).groupBy("number").agg(F.collect_set("rarest").alias("sets"))
+    complete = F.filter("sets", lambda rarest: F.size(F.array_intersect(rarest, F.col("close.offset"))) >= least)
+    places = F.flatten(F.transform(complete, lambda rarest: F.transform(F.filter(
+        "close", lambda c: F.array_contains(rarest, c["offset"])), lambda c: c["at"])))
+    return close.join(_small(per_item, n_terms), "number").select("row", F.explode(places).alias("at")).groupBy(
+        "row").agg(F.array_sort(F.collect_set("at")).alias("near"))
 
 
 def _hits(words: Column, item_words: Column, start: Column, window: int) -> Column:

@@ -66,6 +66,22 @@ def test_benchmark_passages(spark, documents):
     assert got == brute_force.passages(made_up_documents(), items)
 
 
+def test_benchmark_passages_with_changes(spark):
+    # Made-up words: the fewer documents hold one, the rarer it is.
+    item = [f"w{i}" for i in range(20)]
+    put_in = [w for i, w in enumerate(item) for w in ([w, "new"] if i % 9 == 8 else [w])]
+    changed = ["new" if i % 9 == 8 else w for i, w in enumerate(item)]
+    spread = [x for w in item for x in (w, *["new"] * 5)]
+    texts = {1: item, 2: put_in, 3: changed, 4: spread, 5: item[::-1], 6: ["new"] * 30}
+    rows = [(i, " ".join(words)) for i, words in texts.items()] + [(6, "w0 " * 4), (None, None)]
+    found = decontamination.find_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"), distance=2).collect()
+    assert {r["doc_id"] for r in found if r["hits"]} == {1}
+    near = {r["doc_id"]: [texts[r["doc_id"]][at] for at in r["near"]] for r in found if r["near"]}
+    assert {1, 2, 3} <= set(near) <= {1, 2, 3, 5} and all(set(words) <= set(item) for words in near.values())
+
+
 @pytest.mark.parametrize("words, over, under", [(3, 9, 10), (5, 4, 5)])
 def test_near_duplicates(documents, words, over, under):
     found = near_duplicates.link_near_duplicates(documents, words=words, similarity=(over, under))
