@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Characters of written-out examples that a task gathers before it passes them on.
+BATCH_CHARS = 4_000_000
 OPEN, BODY, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 #: Where a control string of this or another common template would begin in a text. A
 #: backslash after its first character breaks it; one more marks those already broken.
@@ -90,35 +92,42 @@ def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
     return rows.repartition("key").sortWithinPartitions("key", "turn", "role", "text").mapInPandas(form, result)
 
 
-def full_examples(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
+def full_examples(examples: DataFrame, conversation: str = "conv_id", unanswered: bool = False) -> DataFrame:
     """Each reply's whole example as one text, with its loss span in that text.
 
     The output grows with the square of a conversation's length, as every context is
-    written out again. Rows without a loss span are context only and are left out.
+    written out again. Rows without a loss span are context only and are left out, unless
+    ``unanswered`` asks for them. A conversation's rows stay together and in order.
     """
     kind = T.StructType([examples.schema[conversation], T.StructField("example", T.LongType()),
                          T.StructField("text", T.StringType()), T.StructField("loss_start", T.LongType()),
                          T.StructField("loss_end", T.LongType())])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        text = ""
+        text, rows, chars = "", [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
                 text = (text if row.example else "") + row.added
-                if row.loss_end:
-                    start = len(text) - len(row.added)
-                    yield pd.DataFrame([(row[0], row.example, text, start + row.loss_start,
-                                         start + row.loss_end)], columns=kind.names)
+                if row.loss_end or unanswered:
+                    start = len(text) - len(row.added) if row.loss_end else 0
+                    rows.append((row[0], row.example, text, start + row.loss_start, start + row.loss_end))
+                    chars += len(text)
+                if chars > BATCH_CHARS:
+                    yield pd.DataFrame(rows, columns=kind.names)
+                    rows, chars = [], 0
+        yield pd.DataFrame(rows, columns=kind.names)
 
     return examples.select(conversation, "example", "added", "loss_start", "loss_end").repartition(
         conversation).sortWithinPartitions(conversation, "example").mapInPandas(write, kind)
 
 
 def example_digests(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """What can be read back from each conversation's examples, as counts and digests.
+    """What can be read back from each conversation's written-out examples, as counts and digests.
 
-    ``turns_sha256`` covers role, newline, text and newline of every turn, and
-    ``loss_sha256`` all text under the loss. Both are updated row by row.
+    ``turns_sha256`` covers role, newline, text and newline of every turn, as the last
+    example has them, and ``loss_sha256`` the text under the loss of all examples.
+    ``formatted_chars`` is the length of all examples with their contexts. Turns after the
+    last reply count as one more example, without a loss.
     """
     import hashlib
 
@@ -127,27 +136,29 @@ def example_digests(examples: DataFrame, conversation: str = "conv_id") -> DataF
                          T.StructField("loss_sha256", T.StringType()), T.StructField("formatted_chars", T.LongType())])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
+        key, last, loss_chars, loss_digest, total = None, None, 0, None, 0
+
+        def finished() -> list[tuple]:
+            if last is None:
+                return []
+            turns = read_turns(last)
+            said = "".join(f"{who}\n{text}\n" for who, text in turns)
+            return [(key, len(turns), hashlib.sha256(said.encode()).hexdigest(), loss_chars,
+                     loss_digest.hexdigest(), total)]
+
         for batch in batches:
             done = []
             for row in batch.itertuples(index=False):
                 if not row.example:
-                    done += [current] if current else []
-                    current = [row[0], 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for who, said in read_turns(row.added):
-                    current[1] += 1
-                    current[2].update(f"{who}\n{said}\n".encode())
-                loss = unescape(row.added[row.loss_start:row.loss_end])
-                current[3] += len(loss)
-                current[4].update(loss.encode())
-                current[5] += len(row.added)
-            yield _digest_rows(done, kind)
-        yield _digest_rows([current] if current else [], kind)
-
-    return examples.select(conversation, "example", "added", "loss_start", "loss_end").repartition(
-        conversation).sortWithinPartitions(conversation, "example").mapInPandas(read, kind)
-
-
-def _digest_rows(rows: list[list], kind: T.StructType) -> pd.DataFrame:
-    return pd.DataFrame([(key, turns, a.hexdigest(), chars, b.hexdigest(), total)
-                         for key, turns, a, chars, b, total in rows], columns=kind.names)
+                    done += finished()
+                    key, loss_chars, loss_digest, total = row[0], 0, hashlib.sha256(), 0
+                last = row.text
+                loss = unescape(last[row.loss_start:row.loss_end])
+                loss_chars += len(loss)
+                loss_digest.update(loss.encode())
+                total += len(last)
+            yield pd.DataFrame(done, columns=kind.names)
+        yield pd.DataFrame(finished(), columns=kind.names)
+
+    # Read where they are written: the contexts are never shuffled.
+    return full_examples(examples, conversation, unanswered=True).mapInPandas(read, kind)

@@ -163,6 +163,9 @@ def test_chat_examples_read_back_exactly(spark):
     digests = {r["conv_id"]: r for r in chat_examples.example_digests(examples).collect()}
     assert digests[1]["n_turns"] == 6 and digests[1]["loss_sha256"] == brute_force.sha(hostile + "yes")
     assert digests[2]["turns_sha256"] == brute_force.sha("user\nalone\n") and digests[2]["loss_chars"] == 0
+    # Two examples with their contexts, and the turns up to the unanswered one.
+    lengths = [len(f"<|turn|>{role}<|text|>{chat_examples.escape(text or '')}<|end|>") for _, _, role, text in rows[:6]]
+    assert digests[1]["formatted_chars"] == sum(sum(lengths[:n]) for n in (3, 5, 6))
 
 
 def test_secrets():
