@@ -8,6 +8,10 @@ distributed jobs and the fitted unit persists as a ``PipelineModel``.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 from songsift.functions.text import hashing_tf, stop_words_remover, tokenizer
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
+# A fit on few rows still uses this many partitions.
+MIN_FIT_PARTITIONS = 8
+
+
 def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
     """The unfitted six stages: tokenize, stop words, hashing, weights, label index, forest."""
     forest = RandomForestClassifier(
@@ -44,6 +52,34 @@ def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
     ])
 
 
+@contextmanager
+def term_count_rows(rows: DataFrame, settings: ClassifierSettings = DEFAULT_SETTINGS,
+                    carry: tuple[str, ...] = ()) -> Iterator[DataFrame]:
+    """The rows' hashed term counts, labels and ``carry``, kept at hand while the block runs.
+
+    The bootstrap draws of a forest follow partitions and row order. Dealing and sorting the
+    compact counts by a hash of the row makes both the same however the input is stored.
+    Identical rows are interchangeable. The number of partitions follows the number of rows.
+    """
+    text, label = settings.text_col, settings.label_col
+    featurizer = PipelineModel(stages=build_pipeline(settings).getStages()[:3])
+    hashed = featurizer.transform(rows.select(
+        text, label, *carry, F.xxhash64(text, label).alias("row_hash"))).select(
+        "rawFeatures", label, *carry, "row_hash").persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = None
+    try:
+        partitions = max(MIN_FIT_PARTITIONS, math.ceil(hashed.count() / settings.rows_per_fit_partition))
+        dealt = hashed.repartition(partitions, "row_hash").sortWithinPartitions(
+            "row_hash", label).drop("row_hash").persist(StorageLevel.MEMORY_AND_DISK)
+        dealt.count()  # from here on, the first copy is no longer needed
+        hashed.unpersist()
+        yield dealt
+    finally:
+        hashed.unpersist()
+        if dealt is not None:
+            dealt.unpersist()
+
+
 def fit_classifier(spark: SparkSession, train_rows: DataFrame,
                    settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit all six stages on the training rows only.
@@ -53,17 +89,8 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
     label index and forest then fit on them in their own passes. The result is
     the same six-stage model that fitting the whole pipeline gives.
     """
-    text, label = settings.text_col, settings.label_col
     stages = build_pipeline(settings).getStages()
-    featurizer = PipelineModel(stages=stages[:3])
-    # The bootstrap draws follow partitions and row order. Dealing and sorting the compact
-    # features by a hash of the row makes both the same however the input is stored.
-    # Identical rows are interchangeable.
-    rows = train_rows.select(text, label, F.xxhash64(text, label).alias("row_hash"))
-    hashed = featurizer.transform(rows).select("rawFeatures", label, "row_hash").repartition(
-        settings.fit_partitions, "row_hash").sortWithinPartitions("row_hash", label).drop("row_hash")
-    hashed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with term_count_rows(train_rows, settings) as hashed:
         if settings.forest_sample_fraction >= 1.0:
             learned = Pipeline(stages=stages[3:]).fit(hashed).stages
         else:
@@ -71,8 +98,6 @@ def fit_classifier(spark: SparkSession, train_rows: DataFrame,
             sample = prepared.transform(hashed).sample(
                 fraction=settings.forest_sample_fraction, seed=settings.seed)
             learned = prepared.stages + [stages[5].fit(sample)]
-    finally:
-        hashed.unpersist()
     return PipelineModel(stages=stages[:3] + learned)
 
 

@@ -22,7 +22,7 @@ from songsift.workspace import artefact_dir, path_exists
 
 _MODELS: dict[tuple[str, str], PipelineModel] = {}
 # Bumped whenever the featurisation changes, so older saved models are not reused.
-MODEL_LAYOUT = 4
+MODEL_LAYOUT = 5
 
 
 def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDFModel
+from pyspark.ml.feature import HashingTF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songsift.operators.corpus import check_required_columns, keyed_split, merged_corpus
-from songsift.operators.model import accuracy, fit_classifier, stage_of
+from songsift.operators.model import accuracy, fit_classifier, forest_of, model_labels, stage_of
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
-from songsift.sources.csv import read_merged_csv, write_csv
-from songsift.sources.models import save_model, try_load
-from songsift.workspace import is_complete_output, path_exists
+from songsift.sources.csv import read_headed_csv, read_merged_csv, write_csv
+from songsift.sources.models import load_model, save_model, try_load
+from songsift.workspace import is_complete_output, path_exists, working_copy
 
 log = logging.getLogger("songsift")
 
@@ -92,6 +92,32 @@ def train_and_evaluate(spark: SparkSession, corpus: DataFrame, model_path: str |
     return TrainResult(model, report)
 
 
+def train_from_csv(spark: SparkSession, source_paths: dict[str, str], merged_path: str,
+                   model_path: str, settings: ClassifierSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """From headed CSV sources to a merged corpus and a saved, evaluated model.
+
+    ``source_paths`` names each source and says where it is. A source without files and
+    missing required columns fail the job before anything is written. Returns one row: rows
+    merged, trained on and tested on, the model's labels, size and depth as they stand in the
+    saved model, and the share of test rows it gets right (NULL without any).
+    """
+    sources = {name: read_headed_csv(spark, path) for name, path in source_paths.items()}
+    # Multi-line CSV is slow to parse, so the sources are read once and everything else
+    # works on a columnar copy.
+    corpus = working_copy(merged_corpus(sources), "merged-corpus")
+    write_csv(corpus, merged_path)
+    trained = train_and_evaluate(spark, corpus, model_path, settings)
+    saved = load_model(model_path)
+    forest = forest_of(saved)
+    row = trained.report.first()
+    return spark.createDataFrame(
+        [(corpus.count(), row["train_rows"], row["test_rows"], len(model_labels(saved)),
+          stage_of(saved, HashingTF).getNumFeatures(), forest.getNumTrees, forest.getMaxDepth(),
+          row["accuracy"])],
+        "merged_rows bigint, train_rows bigint, test_rows bigint, labels bigint, num_features int, "
+        "num_trees int, max_depth int, accuracy double")
+
+
 class DamagedArtefactError(RuntimeError):
     """An artefact location holds something incomplete or unloadable; it is left untouched."""
 
@@ -104,24 +130,30 @@ def build_if_missing(spark: SparkSession, sources: dict[str, DataFrame], merged_
     A location counts as usable only when complete: the corpus needs its
     ``_SUCCESS`` marker, the model has to load. New artefacts are written with
     ``errorifexists``; a damaged artefact is reported and the job fails without
-    overwriting it.
+    overwriting it. Training reads the merged CSV once, into a columnar copy that its
+    passes then share.
     """
     report: list[tuple[str, str, int | None]] = []
     damaged: list[str] = []
 
+    train = not path_exists(spark, model_path)
+
+    def readable(corpus: DataFrame) -> DataFrame:
+        return working_copy(corpus, "merged-corpus") if train else corpus
+
     if not path_exists(spark, merged_path):
         merged = merge_corpora(spark, sources, merged_path, mode="errorifexists")
         report.append(("merged_corpus", "built", merged.rows))
-        corpus = merged.corpus
+        corpus = readable(merged.corpus)
     elif is_complete_output(spark, merged_path):
-        corpus = read_merged_csv(spark, merged_path)
+        corpus = readable(read_merged_csv(spark, merged_path))
         report.append(("merged_corpus", "reused", corpus.count()))
     else:
         corpus = None
         report.append(("merged_corpus", "damaged", None))
         damaged.append(merged_path)
 
-    if not path_exists(spark, model_path):
+    if train:
         if corpus is None:
             report.append(("model", "not built", None))
         else:

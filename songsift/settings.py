@@ -55,9 +55,9 @@ class ClassifierSettings:
     # densely (num_features integers), so very large corpora train the forest on a
     # seeded sample; the weights and label index always use every training row.
     forest_sample_fraction: float = 1.0
-    # Partitions that the fit deals its features into. The trees depend on this number but
-    # not on how the input is stored; large corpora want a few per core.
-    fit_partitions: int = 16
+    # Rows of a partition that the fit works on, so that partitions grow in number and not in
+    # size. The trees depend on this, but not on how the input is stored or on the cores.
+    rows_per_fit_partition: int = 500
     # Keyed split: md5("<split_seed>:<key>") bucketed into split_buckets.
     split_seed: int = 42
     train_fraction: float = 0.8

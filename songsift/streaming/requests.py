@@ -66,7 +66,7 @@ def first_delivery(results: DataFrame, dedup_horizon: str | None = None) -> Data
             .dropDuplicatesWithinWatermark(["request_id"]))
 
 
-def _trigger(writer, trigger: str | dict):
+def with_trigger(writer, trigger: str | dict):
     if trigger == "availableNow":
         return writer.trigger(availableNow=True)
     if isinstance(trigger, dict):
@@ -90,7 +90,7 @@ def start_classify_stream(spark: SparkSession, requests_dir: str, model: Pipelin
     results = first_delivery(scored, dedup_horizon).drop("received_at")
     writer = (results.writeStream.format("json").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def read_classify_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def start_validate_stream(spark: SparkSession, requests_dir: str, log_dir: str,
         rows = first_delivery(rows, dedup_horizon)
         writer = (rows.writeStream.format("parquet").outputMode("append")
                   .option("path", sink).option("checkpointLocation", f"{checkpoint_dir}/{name}"))
-        queries.append(_trigger(writer, trigger).start())
+        queries.append(with_trigger(writer, trigger).start())
     return queries
 
 

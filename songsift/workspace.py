@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,3 +57,38 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def working_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared area and read back.
+
+    It is computed once, and a lost executor costs no more than the tasks it ran. The
+    folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/songsift/steps/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    fs, hpath = _fs_path(spark, path)
+    fs.deleteOnExit(hpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; fails if there is one at ``path`` already."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return "".join(r["value"] for r in spark.read.text(path, wholetext=True).collect())
