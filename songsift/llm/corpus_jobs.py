@@ -5,11 +5,15 @@ Each job takes ``(spark, data_dir)`` and works on whole tables and whole texts.
 
 from __future__ import annotations
 
+import hashlib
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songsift.llm import (byte_bpe, chat_examples, decontamination, language_id, line_dedup,
-                          near_duplicates, secret_scan, toxicity, unigram_counts, vector_search)
+from songsift.llm import (byte_bpe, chat_examples, clustering, decontamination, language_id, line_dedup,
+                          manifest, minhash, near_duplicates, secret_scan, toxicity, unigram_counts,
+                          vector_search)
 from songsift.llm.vocabularies import read_ranks, read_scored_pieces, tokenizer_file
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -122,3 +126,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations as one example per reply and digests what they hold."""
     return chat_examples.example_digests(chat_examples.reply_examples(conversations))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 components, with figures and digest of the cluster."""
+    vectors = clustering.whole_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 1024, 64)
+    found = clustering.cluster_vectors(vectors, 64)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.element_at(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster") + 1)
+
+    return found.vectors.select(
+        F.col("id").alias("vec_id"), "cluster", "distance",
+        of_cluster(found.inertia, "long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"))
+
+
+def min_hash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents whose 5-word shingles overlap to 85 in 100; one of each is kept."""
+    return minhash.group_near_duplicates(read_table(spark, data_dir, "documents"), similarity=(85, 100)).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+#: What a document's leaf covers, in this order.
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against texts of which a third lost their capitals."""
+    documents = read_table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(key_remainder(F.col("doc_id"), 3) == 0, lowered).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "lang", manifest.leaf(*map(F.col, LEAF_FIELDS)).alias("leaf"),
+                              manifest.leaf(*map(F.col, LEAF_FIELDS[:-1]), text).alias("now"))
+    proven = manifest.prove_leaves(leaves, group="lang", order="doc_id", carry=("now",))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(), 256).alias("proof_sha256"),
+                         manifest.folded("now").alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))

@@ -2,18 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from songsift.workspace import working_copy as saved
 
-from pyspark.sql import DataFrame
-
-from songsift.workspace import shared_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read back.
-
-    It is computed once, and a lost executor costs no more than the tasks it ran.
-    """
-    path = f"{shared_dir(df.sparkSession)}/songsift/steps/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["saved"]

@@ -92,3 +92,44 @@ def top_scores(vectors, k=10, every=100):
             best = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:k]
             out += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
     return sorted(out)
+
+
+def clusters(vectors, k=8, rounds=10, seed=3, width=64):
+    """id -> (cluster, squared distance), and the final centroids"""
+    rows = [(i, [int(np.floor(float(x) * 1024)) for x in v]) for i, v in vectors if v is not None and len(v) == width
+            and all(x is not None and np.isfinite(x) for x in v)]
+    centroids = [v for _, v in sorted(rows, key=lambda r: (sha(f"{seed}:{r[0]}"), r[1]))[:k]]
+
+    def nearest(v):
+        return min((sum((a - b) ** 2 for a, b in zip(v, c)), n) for n, c in enumerate(centroids))
+    for _ in range(rounds):
+        own = [[] for _ in centroids]
+        for _, v in rows:
+            own[nearest(v)[1]].append(v)
+        centroids = [[sum(x) // len(vs) for x in zip(*vs)] if vs else c for vs, c in zip(own, centroids)]
+    return {i: nearest(v)[::-1] for i, v in rows}, centroids
+
+
+def manifest(rows):
+    """doc_id -> (leaf, subroot, root, siblings up to the root) for (doc_id, group, fields) rows"""
+    def leaf(fields):
+        return sha("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+    def grow(digests):
+        """The root, and each leaf's siblings level by level"""
+        at, paths = list(range(len(digests))), [[] for _ in digests]
+        while len(digests) > 1:
+            for path, i in zip(paths, at):
+                run = i // 8 * 8
+                path.append(("".join(digests[run:i]), "".join(digests[i + 1:run + 8])))
+            digests = [sha("".join(digests[i:i + 8])) for i in range(0, len(digests), 8)]
+            at = [i // 8 for i in at]
+        return digests[0], paths
+    groups = defaultdict(list)
+    for doc, group, fields in rows:
+        groups[group].append((doc, leaf(fields)))
+    order = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    grown = {g: grow([x for _, x in sorted(groups[g])]) for g in order}
+    root, above = grow([grown[g][0] for g in order])
+    return {doc: (digest, grown[g][0], root, path + above[n]) for n, g in enumerate(order)
+            for (doc, digest), path in zip(sorted(groups[g]), grown[g][1])}
