@@ -119,7 +119,8 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     members = saved(members.drop("key").join(_contents(texts, members.select("key"), words), "set"), "min-hash-members")
     linked = connected_components(_links(members, buckets, *similarity)).select(F.col("node").alias("set"), "root")
     own = sketched.select("key", "n", "set").join(linked, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    least = own.where("n > 0").groupBy("root").agg(F.min("key").alias("least"))
+    # Written out, so that Spark can split the join where one group holds many documents.
+    least = saved(own.where("n > 0").groupBy("root").agg(F.min("key").alias("least")), "min-hash-least")
     return own.withColumn("root", F.when(F.col("n") > 0, F.col("root"))).join(least, "root", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("key")).alias("component_id"))
