@@ -16,17 +16,19 @@ import codecs
 
 import numpy as np
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import types as T
 
 from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
-#: States and text chunks a worker remembers before it starts afresh.
-MAX_STATES = 200_000
-MAX_CHUNKS = 150_000
+#: States and pieces a worker remembers before it starts afresh.
+MAX_STATES = 250_000
+MAX_PIECES = 400_000
 _DECODE_CHUNK = 1 << 16
 _ALWAYS = 1 << 60
+_BYTES = [bytes((i,)) for i in range(256)]
 
 
 class MergeTransducer:
@@ -34,100 +36,133 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._packed = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
+        #: The lowest rank of a token that is or begins with these bytes.
+        self._lowest: dict[bytes, int] = {}
+        for token, rank in sorted(ranks.items(), key=lambda pair: -pair[1]):
+            for i in range(1, len(token) + 1):
+                self._lowest[token[:i]] = rank
+        longer = {token[:-1] for token in ranks}
+        while grown := {part[:-1] for part in longer} - longer:
+            longer |= grown
+        self._prefixes = longer - {b""}
         self._left_spines: dict[bytes, list] = {}
         self._right_spines: dict[bytes, list] = {}
-        self._fits: dict[tuple[bytes | None, bytes], bool] = {}
+        #: Whether two tokens can follow each other, by both ids.
+        self._fits: dict[int, bool] = {}
         self._reset()
 
     def _reset(self) -> None:
-        #: Per state: the last emitted token, the bytes since, the last token of the
-        #: encoding of each prefix of these bytes, and the length of its first token.
+        #: Per state: the last emitted token's id, the bytes since, the id of the last token in
+        #: the encoding of each prefix of these bytes, and the length of its first token.
         self._states: list[tuple] = []
         self._numbers: dict[tuple, int] = {}
         #: By state and byte: the ids to emit and the next state.
         self._steps: dict[int, tuple[bytes, int]] = {}
-        self._rests: dict[int, bytes] = {}
-        self._number(None, b"", ())
+        self._endings: dict[bytes, tuple] = {}
+        self._stand_ins: dict[tuple, int] = {}
+        self._number(-1, b"", ())
 
     def encode(self, piece: bytes) -> bytes:
         """Token ids of one piece as little-endian unsigned 32-bit integers."""
         whole = self._ranks.get(piece)
         if whole is not None:
-            return whole.to_bytes(4, "little")
+            return self._packed[whole]
         if len(self._states) > MAX_STATES:
             self._reset()
-        steps, state, out = self._steps, 0, []
+        steps, state, out = self._steps, 0, b""
         for byte in piece:
-            step = steps.get(state << 8 | byte)
-            if step is None:
-                step = steps[state << 8 | byte] = self._advance(state, byte)
-            emitted, state = step
-            if emitted:
-                out.append(emitted)
-        rest = self._rests.get(state)
-        if rest is None:
-            rest = self._rests[state] = self._rest(state)
-        out.append(rest)
-        return b"".join(out)
-
-    def _number(self, previous: bytes | None, pending: bytes, last: tuple,
-                firsts: tuple | None = None) -> int:
+            at = state << 8 | byte
+            if at in steps:
+                emitted, state = steps[at]
+            else:
+                emitted, state = steps[at] = self._advance(state, byte)
+            out += emitted
+        return out + self._rest(state)
+
+    def _stand_in(self, previous: int, pending: bytes) -> int:
+        """A token that rules out the same tokens from these bytes on as ``previous`` does.
+
+        Only merges across the boundary matter, and only those that come before ``previous`` is
+        put together. Mostly there are none, and the state is that of a piece's beginning.
+        """
+        ranks, lowest, parts = self._ranks, self._lowest, ()
+        for part in self._spine(self._tokens[previous], self._right_spines, -1):
+            token, _, gone = part
+            if lowest.get(token + pending, _ALWAYS) < gone or any(
+                    ranks.get(token + pending[:i], _ALWAYS) < gone for i in range(1, len(pending))):
+                parts += (part,)
+        return self._stand_ins.setdefault((parts, pending), previous) if parts else -1
+
+    def _number(self, previous: int, pending: bytes, last: tuple, firsts: tuple | None = None) -> int:
         """The number of a state, which its last emitted token and open bytes determine."""
         found = self._numbers.get((previous, pending))
+        if found is None and previous >= 0 and pending and (firsts is None or len(pending) == 1):
+            stand_in = self._stand_in(previous, pending)
+            if stand_in != previous:
+                found = self._numbers[previous, pending] = self._number(stand_in, pending, last, firsts)
         if found is None:
             if firsts is None:
-                firsts = ()
+                firsts, tokens = (), self._tokens
                 for i, token in enumerate(last):
-                    start = i + 1 - len(token)
+                    start = i + 1 - len(tokens[token])
                     # A token that began before the open bytes ends where no later one starts.
                     firsts += (0 if start < 0 else firsts[start - 1] if start else i + 1,)
             found = self._numbers[previous, pending] = len(self._states)
             self._states.append((previous, pending, last, firsts))
         return found
 
-    def _advance(self, state: int, byte: int) -> tuple[bytes, int]:
-        ranks, prefixes = self._ranks, self._prefixes
-        previous, pending, last, firsts = self._states[state]
-        pending += bytes((byte,))
-        end = len(pending)
-        for start in range(end):
+    def _ending(self, pending: bytes) -> tuple:
+        """The tokens that end with these bytes, longest first, and where a longer one may begin.
+
+        Many states share their open bytes, so this is worked out once for all of them.
+        """
+        ranks, prefixes, ends, begins = self._ranks, self._prefixes, [], []
+        for start in range(len(pending)):
             token = pending[start:]
             if token in ranks:
-                left = last[start - 1] if start else previous
-                fit = self._fits.get((left, token))
-                if fit or fit is None and self._fit(left, token):
-                    break
+                ends.append((start, ranks[token]))
+            if token in prefixes:
+                begins.append(start)
+        # A token that may begin with the first byte keeps everything open.
+        found = self._endings[pending] = tuple(ends), begins and not begins[0] or tuple(begins)
+        return found
+
+    def _advance(self, state: int, byte: int) -> tuple[bytes, int]:
+        previous, pending, last, firsts = self._states[state]
+        pending += _BYTES[byte]
+        ends, begins = self._endings.get(pending) or self._ending(pending)
+        fits = self._fits
+        for start, token in ends:
+            left = last[start - 1] if start else previous
+            pair = left << 32 | token
+            if fits[pair] if pair in fits else self._fit(left, token):
+                break
         else:
             raise ValueError(f"no token ends with byte {byte}; the vocabulary lacks single bytes")
+        first = firsts[start - 1] if start else len(pending)
         last += (token,)
-        first = firsts[start - 1] if start else end
         # A later token starts at the end, or where the bytes read so far begin a longer
         # token. Once all these places share their first token, it is final.
-        is_open = pending in prefixes
-        for i in range(1, end):
-            if is_open:
-                break
-            is_open = firsts[i - 1] != first and pending[i:] in prefixes
-        if is_open:
+        if begins is True or any(firsts[i - 1] != first for i in begins):
             return b"", self._number(previous, pending, last, (*firsts, first))
-        return (ranks[pending[:first]].to_bytes(4, "little"),
-                self._number(pending[:first], pending[first:], last[first:]))
+        emitted = self._ranks[pending[:first]]
+        return self._packed[emitted], self._number(emitted, pending[first:], last[first:])
 
     def _rest(self, state: int) -> bytes:
         """The ids still to emit if the piece ends in ``state``."""
-        _, pending, last, _ = self._states[state]
-        ids, end = [], len(pending)
-        while end > 0:
-            ids.append(self._ranks[last[end - 1]].to_bytes(4, "little"))
-            end -= len(last[end - 1])
-        return b"".join(reversed(ids))
-
-    def _fit(self, left: bytes | None, right: bytes) -> bool:
+        last, rest = self._states[state][2], b""
+        while last:
+            rest = self._packed[last[-1]] + rest
+            last = last[:-len(self._tokens[last[-1]])]
+        return rest
+
+    def _fit(self, left: int, right: int) -> bool:
         """Whether ``left`` followed by ``right`` encodes to just these two tokens."""
         if len(self._fits) > 4 * MAX_STATES:
             self._fits.clear()
-        fit = self._fits[left, right] = self._stays_apart(left, right)
+        fit = self._fits[left << 32 | right] = self._stays_apart(self._tokens.get(left), self._tokens[right])
         return fit
 
     def _stays_apart(self, left: bytes | None, right: bytes) -> bool:
@@ -177,49 +212,28 @@ class MergeTransducer:
         return parts
 
 
-class _ChunkIds(dict):
-    """Ids of text chunks between single spaces, each with the space before it."""
+class _PieceIds(dict):
+    """Ids of pieces, kept so that each is encoded once."""
 
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, chunk: str) -> bytes:
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
-            raise _RunOfSpaces
-        ids = self._encode(" " + chunk)
-        if len(chunk) <= 64:
-            if len(self) > MAX_CHUNKS:
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._encode(piece.encode())
+        if len(piece) <= 64:
+            if len(self) > MAX_PIECES:
                 self.clear()
-            self[chunk] = ids
+            self[piece] = ids
         return ids
 
 
-class _RunOfSpaces(Exception):
-    """White space next to a space belongs to a piece that spans two chunks."""
-
-
 def text_encoder(ranks: dict[bytes, int]):
-    """A function from a text to its token ids, as little-endian 32-bit integers.
-
-    A single space between other characters always starts a new piece, so the chunks
-    between such spaces are encoded by themselves and the frequent ones remembered.
-    """
-    split, transducer = regex.compile(SPLIT_PATTERN).findall, MergeTransducer(ranks)
-
-    def by_piece(text: str) -> bytes:
-        return b"".join([transducer.encode(piece.encode()) for piece in split(text)])
-
-    chunks = _ChunkIds(by_piece)
+    """A function from a text to its token ids, as little-endian 32-bit integers."""
+    split, ids = regex.compile(SPLIT_PATTERN).findall, _PieceIds(MergeTransducer(ranks).encode)
 
     def encode(text: str | None) -> bytes:
-        first, *others = (text or "").split(" ")
-        if not others or not first or first[-1].isspace():
-            return by_piece(text or "")
-        try:
-            return by_piece(first) + b"".join(map(chunks.__getitem__, others))
-        except _RunOfSpaces:
-            return by_piece(text)
+        return b"".join(map(ids.__getitem__, split(text or "")))
 
     return encode
 
@@ -242,16 +256,21 @@ def text_decoder(ranks: dict[bytes, int]):
     return decode
 
 
-def encode_column(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+def _shared(spark: SparkSession, ranks: dict[bytes, int] | Broadcast) -> Broadcast:
+    return ranks if isinstance(ranks, Broadcast) else spark.sparkContext.broadcast(ranks)
+
+
+def encode_column(spark: SparkSession, text: Column, ranks: dict[bytes, int] | Broadcast) -> Column:
     """The token ids of each text, packed as little-endian unsigned 32-bit integers.
 
-    NULL and empty texts give no ids. Special tokens in a text are ordinary text.
+    NULL and empty texts give no ids. Special tokens in a text are ordinary text. A job that
+    also decodes can pass one broadcast of the ranks to both, so that workers hold them once.
     """
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = _shared(spark, ranks)
     return per_value(lambda: text_encoder(shared.value), T.BinaryType())(text)
 
 
-def decode_column(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
+def decode_column(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | Broadcast) -> Column:
     """The text of packed token ids; NULL gives an empty text."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = _shared(spark, ranks)
     return per_value(lambda: text_decoder(shared.value), T.StringType())(ids)

@@ -70,7 +70,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, counted and digested, and its decoded text's digest."""
-    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_file(BYTE_RANKS)))
     encoded = read_table(spark, data_dir, "documents").select(
         "doc_id", byte_bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
     decoded = byte_bpe.decode_column(spark, F.col("ids"), ranks)
