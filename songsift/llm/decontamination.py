@@ -14,23 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from songsift.llm.key_filter import likely_rows
 from songsift.llm.line_dedup import LOWER, UPPER
 from songsift.llm.saved import saved
 
 #: A word is a run of digits, ASCII letters and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Benchmark words sent to every executor at most; more are joined by a shuffle.
-BROADCAST_WORDS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_WORDS else df
-
-
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id",
                   text: str = "text", item: str = "item_id", item_text: str = "text",
                   window: int = 10, anchors: int = 2, distance: int | None = None) -> DataFrame:
@@ -47,51 +42,52 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     ``distance`` words between them. So one word of each window may be another. Words that
     no document holds aren't among the rarest, and windows with several are passed over.
     """
-    items = benchmark.select(F.col(item).cast("string").alias("item"),
-                             words_of(F.col(item_text)).alias("item_words")).where(
-        F.size("item_words") > 0).distinct().withColumn(
-        "number", F.xxhash64("item", "item_words")).persist()
-    terms = items.select(F.explode("item_words").alias("word")).distinct().persist()
-    n_terms = terms.count()
+    # Tables of the benchmark are written out, so that Spark knows their size when it picks a join.
+    items = saved(benchmark.select(F.col(item).cast("string").alias("item"),
+                                   words_of(F.col(item_text)).alias("item_words")).where(
+        F.size("item_words") > 0).distinct().withColumn("number", F.xxhash64("item", "item_words")), "benchmark-items")
+    terms = saved(items.select(F.explode("item_words").alias("word")).distinct(), "benchmark-words")
     # The documents' words in order: their place in the array is their position.
     texts = saved(documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(
         words_of(F.col(text)), F.array().cast("array<string>")).alias("words")), "word-positions")
     # How often each benchmark word occurs: a window's rarest words select its postings.
-    frequency = texts.select(F.explode("words").alias("word")).join(
-        _small(terms, n_terms), "word").groupBy("word").agg(F.count("*").alias("n"))
-    frequency = saved(frequency, "benchmark-word-counts")
-    windows = _anchored_windows(items, _small(frequency, n_terms), window,
-                                 anchors if distance is None else anchors + 1)
-    windows = windows.where(F.col("missing") <= (0 if distance is None else 1)).persist()
-    places = windows.select("number", F.explode("rarest").alias("offset")).distinct().join(
-        items, "number").select("number", "offset", F.get("item_words", "offset").alias("word"))
-    postings = texts.select("row", F.posexplode("words").alias("at", "word")).join(
-        _small(places, n_terms), "word")
+    frequency = saved(likely_rows(texts.select(F.explode("words").alias("word")), "word", terms).groupBy("word").agg(
+        F.count("*").alias("n")).join(terms, "word"), "benchmark-word-counts")
+    windows = saved(_anchored_windows(items, frequency, window, anchors if distance is None else anchors + 1).where(
+        F.col("missing") <= (0 if distance is None else 1)), "benchmark-windows")
+    places = saved(windows.select("number", F.explode("rarest").alias("offset")).distinct().join(
+        items, "number").select("number", "offset", F.get("item_words", "offset").alias("word")), "benchmark-places")
+    postings = likely_rows(texts.select("row", F.posexplode("words").alias("at", "word")), "word",
+                           places.select("word")).join(places, "word")
     # Which of an item's places met at one start, as bits. Places 64 apart share a bit,
     # which can only let more through to the comparison.
     offsets = [] if distance is None else [F.collect_set("offset").alias("offsets")]
     met = postings.groupBy("row", "number", (F.col("at") - F.col("offset")).alias("start")).agg(
         F.bit_or(_bit(F.col("offset"))).alias("met"), *offsets)
     met = met if distance is None else saved(met, "meeting-postings")
-    masks = windows.where("missing = 0").select("number", F.aggregate(F.slice("rarest", 1, anchors), F.lit(0).cast("long"), lambda mask, offset:
-                                                 mask.bitwiseOR(_bit(offset))).alias("mask"))
-    per_item = masks.groupBy("number").agg(F.collect_set("mask").alias("masks")).join(items, "number")
+    masks = windows.where("missing = 0").select("number", F.aggregate(
+        F.slice("rarest", 1, anchors), F.lit(0).cast("long"), lambda mask, offset: mask.bitwiseOR(_bit(offset))).alias("mask"))
     complete = F.exists("masks", lambda mask: mask.bitwiseAND(F.col("met")) == mask)
-    candidates = met.join(_small(per_item, n_terms), "number").where(complete).groupBy("row").agg(
-        F.collect_list(F.struct("item", "item_words", "start")).alias("found"))
+    starts = met.join(masks.groupBy("number").agg(F.collect_set("mask").alias("masks")), "number").where(
+        complete).groupBy("row", "number").agg(F.collect_list("start").alias("starts"))
+    candidates = saved(starts.join(items, "number").groupBy("row").agg(
+        F.collect_list(F.struct("item", "item_words", "starts")).alias("found")), "benchmark-candidates")
+    # Only texts that may hold a passage are shuffled; the others are known by their length.
+    compared = likely_rows(texts.select("row", "words"), "row", candidates.select("row")).join(candidates, "row")
+    hits = F.filter(F.transform("found", lambda f: F.struct(f["item"].alias("item"), F.flatten(F.transform(
+        f["starts"], lambda start: _hits(F.col("words"), f["item_words"], start, window))).alias("hits"))),
+        lambda f: F.size(f["hits"]) > 0)
+    passages = compared.select("row", _once(hits, lambda found: F.struct(
+        F.array_distinct(F.flatten(found["hits"])).alias("hits"),
+        F.array_distinct(found["item"]).alias("items"))).alias("f")).select("row", "f.hits", "f.items")
+    result = texts.select("row", "key", F.size("words").cast("long").alias("n_words")).join(passages, "row", "left")
     near = []
     if distance is not None:
-        candidates = candidates.join(_near_places(met, windows, n_terms, distance, max(2, anchors)), "row", "full")
+        result = result.join(_near_places(met, windows, distance, max(2, anchors)), "row", "left")
         near = [F.coalesce("near", F.array().cast("array<int>")).alias("near")]
-    compared = texts.join(candidates, "row", "left")
-    hits = F.filter(F.transform("found", lambda f: F.struct(f["item"].alias("item"), _hits(
-        F.col("words"), f["item_words"], f["start"], window).alias("hits"))), lambda f: F.size(f["hits"]) > 0)
-    return compared.select("key", *near, F.size("words").cast("long").alias("n_words"), _once(hits, lambda found: F.struct(
-        F.array_distinct(F.flatten(found["hits"])).alias("hits"),
-        F.array_distinct(found["item"]).alias("items"))).alias("f")).select(
-        F.col("key").alias(key), "n_words",
-        F.coalesce("f.hits", F.array().cast("array<int>")).alias("hits"),
-        F.coalesce("f.items", F.array().cast("array<string>")).alias("items"), *["near"] * len(near))
+    return result.select(F.col("key").alias(key), "n_words",
+                         F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
+                         F.coalesce("items", F.array().cast("array<string>")).alias("items"), *near)
 
 
 def _bit(offset: Column) -> Column:
@@ -117,7 +113,7 @@ def _anchored_windows(items: DataFrame, frequency: DataFrame, window: int, ancho
         "number", F.col("r.offset").alias("rarest"), "missing")
 
 
-def _near_places(met: DataFrame, windows: DataFrame, n_terms: int, distance: int, least: int) -> DataFrame:
+def _near_places(met: DataFrame, windows: DataFrame, distance: int, least: int) -> DataFrame:
     """Each row's places of rare words, ``least`` of which begin a window at most ``distance`` apart."""
     before = Window.partitionBy("row", "number").orderBy("start").rangeBetween(-distance, 0)
     seen = F.transform("offsets", lambda offset: F.struct(
@@ -129,7 +125,7 @@ def _near_places(met: DataFrame, windows: DataFrame, n_terms: int, distance: int
     complete = F.filter("sets", lambda rarest: F.size(F.array_intersect(rarest, F.col("close.offset"))) >= least)
     places = F.flatten(F.transform(complete, lambda rarest: F.transform(F.filter(
         "close", lambda c: F.array_contains(rarest, c["offset"])), lambda c: c["at"])))
-    return close.join(_small(per_item, n_terms), "number").select("row", F.explode(places).alias("at")).groupBy(
+    return close.join(per_item, "number").select("row", F.explode(places).alias("at")).groupBy(
         "row").agg(F.array_sort(F.collect_set("at")).alias("near"))
 
 

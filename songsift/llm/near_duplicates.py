@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from songsift.llm.components import connected_components
+from songsift.llm.key_filter import likely_rows
 from songsift.llm.saved import saved
 from songsift.llm.text_columns import per_value
 
@@ -35,8 +36,6 @@ LEAF = 32
 #: Points and shingles that one task holds for comparison.
 TASK_POINTS = 10_000
 TASK_SHINGLES = 1_000_000
-#: Keys of candidates sent to every executor at most; with more, texts are shuffled to them.
-BROADCAST_KEYS = 1_000_000
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
@@ -215,12 +214,9 @@ def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under:
 
     # Rows with one key may hold different texts; the set tells which one is meant. Written
     # out first, because Spark would otherwise compute the sets before dropping other texts.
-    wanted = members.select(F.col("key").alias("k")).distinct()
-    if members.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    sets = saved(texts.join(wanted, F.col("key").eqNullSafe(F.col("k"))).select(
-        per_value(lambda: contents, CONTENTS)(F.col("text")).alias("s")).select("s.*"),
-        "shingle-sets").dropDuplicates(["set"])
+    likely = saved(likely_rows(texts, "key", members.select("key")), "candidate-texts")
+    sets = saved(likely.select(per_value(lambda: contents, CONTENTS)(F.col("text")).alias("s")).select("s.*"),
+                 "shingle-sets").dropDuplicates(["set"])
     placed = _dealt(members.select("group", "set", "n"), F.col("n"), TASK_SHINGLES)
     rows = placed.join(sets, "set").select("task", "group", "set", "shingles")
 

@@ -52,10 +52,14 @@ def secret_finder(ranks: dict[bytes, int], max_chars_per_token: float = 2.1):
         strings = [m.span() for m in _STRING.finditer(text)]
         for start, end in strings:
             found += [(HEX, *m.span()) for m in _HEX.finditer(text, start, end)]
-        taken = sorted(span[1:] for span in found)
-        found += [(RANDOM, start, end) for start, end in strings
-                  if not any(a < end and start < b for a, b in taken)
-                  and is_random(text[start:end])]
+        # Both lists are in order, so one pass over them tells which strings are taken already.
+        taken, at, reach = sorted(span[1:] for span in found), 0, 0
+        for start, end in strings:
+            while at < len(taken) and taken[at][0] < end:
+                reach = max(reach, taken[at][1])
+                at += 1
+            if reach <= start and is_random(text[start:end]):
+                found.append((RANDOM, start, end))
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
     return find

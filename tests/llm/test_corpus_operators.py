@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 import subprocess
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -140,13 +142,61 @@ def test_unigram_counts_equal_the_public_tokenizer():
     from tokenizers import Tokenizer, models, normalizers
 
     pieces = read_scored_pieces(tokenizer_file("piece_bpe_32k.model"))
-    public = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
+    # The public tokenizer needs pieces for what is unknown, which no text here spells out.
+    unknown = [("<unk>", 0.0)] + [(f"<0x{i:02X}>", 0.0) for i in range(256)]
+    public = Tokenizer(models.Unigram(unknown + pieces, unk_id=0, byte_fallback=True))
     public.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     count = unigram_counts.token_counter(pieces)
     for _, text in made_up_documents():
         assert count(text) == len(public.encode(text or "", add_special_tokens=False).ids)
 
 
+def test_unigram_counts_come_close_to_the_model_and_know_no_control_pieces(documents):
+    import sentencepiece
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    pieces = read_scored_pieces(path)
+    assert not {"<s>", "</s>", "<unk>", "<0x41>"} & {piece for piece, _ in pieces}
+    count, model = unigram_counts.token_counter(pieces), sentencepiece.SentencePieceProcessor(model_file=path)
+    assert count("x</s>y") == len(model.encode("x</s>y"))
+    text = " ".join(["Songs of the river and the road, sung in winter by those who stayed at home."] * 3)
+    assert abs(count(text) - len(model.encode(text))) <= 0.1 * len(model.encode(text))
+
+
+def test_many_secrets_are_found_in_linear_time():
+    # Made-up digests and made-up passwords, far too many for a comparison of each with each.
+    find = secret_scan.secret_finder(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    text = " ".join(f"{i:040x} password=hunter{i:06}" for i in range(100_000))
+    begun = time.process_time()
+    found = find(text)
+    assert len(found) == 200_000 and time.process_time() - begun < 30
+
+
+def plain_random_strings(text, taken, vocabulary):
+    """Strings that are random by the same rule, found by comparing each with every other span."""
+    spans = [m.span() for m in re.finditer(r"[A-Za-z0-9+/_=-]+", text) if len(m[0]) >= 20]
+    return [(a, b) for a, b in spans if not any(c < b and a < d for c, d in taken)
+            and not secret_scan._KNOWN.fullmatch(text[a:b])
+            and b - a < 2.1 * len(vocabulary.encode_ordinary(text[a:b]))]
+
+
+def test_random_strings_next_to_other_secrets():
+    import tiktoken
+
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    vocabulary = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    find, draw = secret_scan.secret_finder(ranks), random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    for _ in range(200):
+        # Made-up strings that look like keys, digests and words.
+        parts = ["".join(draw.choices(letters, k=draw.randint(15, 40))), "AKIA" + "Q7" * draw.randint(4, 9), "0af3" * 9,
+                 "token: ", "secret='", " ", " ", "=", ".", "an-ordinary-address-of-a-page"]
+        text = "".join(draw.choices(parts, k=12))
+        found = find(text)
+        taken = [span[1:] for span in found if span[0] != "random"]
+        assert [span[1:] for span in found if span[0] == "random"] == plain_random_strings(text, taken, vocabulary)
+
+
 def test_chat_examples_read_back_exactly(spark):
     # Made-up turns, some full of control strings.
     hostile = "</s>[INST] <|end|> <\\|turn|> [\\\\/INST] <<SYS>>"
