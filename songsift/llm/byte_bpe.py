@@ -24,8 +24,8 @@ from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
 #: States and pieces a worker remembers before it starts afresh.
-MAX_STATES = 250_000
-MAX_PIECES = 400_000
+MAX_STATES = 180_000
+MAX_PIECES = 300_000
 _DECODE_CHUNK = 1 << 16
 _ALWAYS = 1 << 60
 _BYTES = [bytes((i,)) for i in range(256)]

@@ -102,9 +102,9 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     repeated = (lines.select("hash", "print", "key").distinct()
                 .groupBy("hash", "print").agg(F.count("*").alias("documents"),
                                               F.xxhash64(F.max("key")).alias("keeper"))
-                .where(F.col("documents") >= min_documents)).persist()
+                .where("documents > 1")).persist()
     shards = max(1, math.ceil(repeated.count() / SHARD_LINES))
-    dropped = _look_up(lines.drop("key"), repeated, shards).groupBy("row_key", "text_hash").agg(
+    dropped = _look_up(lines.drop("key"), repeated, shards, min_documents).groupBy("row_key", "text_hash").agg(
         F.collect_set("at").alias("places"))  # repeated rows ask for the same places
     joined = rows.join(dropped, ["row_key", "text_hash"], "left")
     keep = per_value(lambda: _remaining, T.StringType())
@@ -125,8 +125,8 @@ def _remaining(value: dict) -> str:
     return "\n".join(x for i, x in enumerate(value["text"].split("\n")) if i not in gone)
 
 
-def _look_up(lines: DataFrame, repeated: DataFrame, shards: int) -> DataFrame:
-    """The lines to drop, as (row_key, text_hash, at)."""
+def _look_up(lines: DataFrame, repeated: DataFrame, shards: int, min_documents: int) -> DataFrame:
+    """The lines to drop, as (row_key, text_hash, at): those whose count is high enough."""
     shard = F.pmod("hash", F.lit(shards))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -160,9 +160,9 @@ def _look_up(lines: DataFrame, repeated: DataFrame, shards: int) -> DataFrame:
                     rows = rows[rows["index"].isna()]
                 if arrays is None or not len(rows):
                     continue
-                index, prints, _, keepers = arrays
+                index, prints, counts, keepers = arrays
                 at = index.numbers(rows["hash"].to_numpy().view(np.uint64))
-                known = (at >= 0) & (prints[at] == rows["print"].to_numpy())
+                known = (at >= 0) & (prints[at] == rows["print"].to_numpy()) & (counts[at] >= min_documents)
                 yield rows.loc[known & (keepers[at] != rows["row_key"].to_numpy()),
                                ["row_key", "text_hash", "at"]]
 
