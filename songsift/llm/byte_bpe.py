@@ -16,7 +16,6 @@ import codecs
 
 import numpy as np
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import types as T
 
@@ -256,21 +255,39 @@ def text_decoder(ranks: dict[bytes, int]):
     return decode
 
 
-def _shared(spark: SparkSession, ranks: dict[bytes, int] | Broadcast) -> Broadcast:
-    return ranks if isinstance(ranks, Broadcast) else spark.sparkContext.broadcast(ranks)
+#: What both directions give for a text.
+ROUND_TRIP = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())])
 
 
-def encode_column(spark: SparkSession, text: Column, ranks: dict[bytes, int] | Broadcast) -> Column:
+def encode_column(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
     """The token ids of each text, packed as little-endian unsigned 32-bit integers.
 
-    NULL and empty texts give no ids. Special tokens in a text are ordinary text. A job that
-    also decodes can pass one broadcast of the ranks to both, so that workers hold them once.
+    NULL and empty texts give no ids. Special tokens in a text are ordinary text.
     """
-    shared = _shared(spark, ranks)
+    shared = spark.sparkContext.broadcast(ranks)
     return per_value(lambda: text_encoder(shared.value), T.BinaryType())(text)
 
 
-def decode_column(spark: SparkSession, ids: Column, ranks: dict[bytes, int] | Broadcast) -> Column:
+def decode_column(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The text of packed token ids; NULL gives an empty text."""
-    shared = _shared(spark, ranks)
+    shared = spark.sparkContext.broadcast(ranks)
     return per_value(lambda: text_decoder(shared.value), T.StringType())(ids)
+
+
+def round_trip_column(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+    """``ids``, and the ``text`` that they decode to, as the two functions above give them.
+
+    Both directions share a worker and its vocabulary. Apart, each would hold one of its own.
+    """
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def prepare():
+        encode, decode = text_encoder(shared.value), text_decoder(shared.value)
+
+        def both(value: str | None) -> dict:
+            ids = encode(value)
+            return {"ids": ids, "text": decode(ids)}
+
+        return both
+
+    return per_value(prepare, ROUND_TRIP)(text)

@@ -70,13 +70,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, counted and digested, and its decoded text's digest."""
-    ranks = spark.sparkContext.broadcast(read_ranks(tokenizer_file(BYTE_RANKS)))
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", byte_bpe.encode_column(spark, F.col("text"), ranks).alias("ids"))
-    decoded = byte_bpe.decode_column(spark, F.col("ids"), ranks)
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decoded, 256).alias("decoded_sha256"))
+    ranks = read_ranks(tokenizer_file(BYTE_RANKS))
+    return read_table(spark, data_dir, "documents").select(
+        "doc_id", byte_bpe.round_trip_column(spark, F.col("text"), ranks).alias("both")).select(
+        "doc_id", (F.length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.text", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,9 @@ _functions: dict[str, Callable] = {}
 
 
 def _kept(name: str, prepare: Callable[[], Callable]) -> Callable:
-    """This worker's function of that name; older ones go, so that memory stays bounded."""
+    """This worker's function of that name; older ones go first, with all they remember."""
     if name not in _functions:
-        while len(_functions) > 1:
-            _functions.pop(next(iter(_functions)))
+        _functions.clear()
         _functions[name] = prepare()
     return _functions[name]
 

@@ -131,6 +131,10 @@ def test_byte_bpe_equals_the_public_tokenizer_and_decodes(spark, documents):
     for row in ids.withColumn("back", byte_bpe.decode_column(spark, F.col("ids"), ranks)).collect():
         assert np.frombuffer(row["ids"], "<u4").tolist() == public.encode_ordinary(row["text"] or "")
         assert row["back"] == (row["text"] or "")
+    both = documents.select("text", byte_bpe.round_trip_column(spark, F.col("text"), ranks).alias("both"))
+    for row in both.select("text", "both.ids", F.col("both.text").alias("back")).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == public.encode_ordinary(row["text"] or "")
+        assert row["back"] == (row["text"] or "")
     encode, random_text = byte_bpe.text_encoder(ranks), random.Random(3)
     parts = ["a", "the", " ", "  ", "\n", "é", "日本", "😀", "'s", "123", "--", "\x1c", "<|endoftext|>", "z" * 40]
     for _ in range(3000):
