@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
-#: States and pieces a worker remembers before it starts afresh.
-MAX_STATES = 180_000
-MAX_PIECES = 300_000
+#: States, and as many pieces, that a worker remembers before it starts afresh. They take about
+#: 350 MB. A sixth of them takes 100 MB and twice the time.
+REMEMBERED = 200_000
 _DECODE_CHUNK = 1 << 16
 _ALWAYS = 1 << 60
 _BYTES = [bytes((i,)) for i in range(256)]
@@ -33,8 +33,8 @@ _BYTES = [bytes((i,)) for i in range(256)]
 class MergeTransducer:
     """Encodes byte strings by merge ranks; states are built when first reached."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
+        self._ranks, self._remembered = ranks, remembered
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._packed = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
         #: The lowest rank of a token that is or begins with these bytes.
@@ -68,7 +68,7 @@ class MergeTransducer:
         whole = self._ranks.get(piece)
         if whole is not None:
             return self._packed[whole]
-        if len(self._states) > MAX_STATES:
+        if len(self._states) > self._remembered:
             self._reset()
         steps, state, out = self._steps, 0, b""
         for byte in piece:
@@ -159,7 +159,7 @@ class MergeTransducer:
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether ``left`` followed by ``right`` encodes to just these two tokens."""
-        if len(self._fits) > 4 * MAX_STATES:
+        if len(self._fits) > 4 * self._remembered:
             self._fits.clear()
         fit = self._fits[left << 32 | right] = self._stays_apart(self._tokens.get(left), self._tokens[right])
         return fit
@@ -214,22 +214,23 @@ class MergeTransducer:
 class _PieceIds(dict):
     """Ids of pieces, kept so that each is encoded once."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, remembered: int):
         super().__init__()
-        self._encode = encode
+        self._encode, self._remembered = encode, remembered
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._encode(piece.encode())
         if len(piece) <= 64:
-            if len(self) > MAX_PIECES:
+            if len(self) > self._remembered:
                 self.clear()
             self[piece] = ids
         return ids
 
 
-def text_encoder(ranks: dict[bytes, int]):
+def text_encoder(ranks: dict[bytes, int], remembered: int = REMEMBERED):
     """A function from a text to its token ids, as little-endian 32-bit integers."""
-    split, ids = regex.compile(SPLIT_PATTERN).findall, _PieceIds(MergeTransducer(ranks).encode)
+    transducer = MergeTransducer(ranks, remembered)
+    split, ids = regex.compile(SPLIT_PATTERN).findall, _PieceIds(transducer.encode, remembered)
 
     def encode(text: str | None) -> bytes:
         return b"".join(map(ids.__getitem__, split(text or "")))
@@ -274,15 +275,17 @@ def decode_column(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) ->
     return per_value(lambda: text_decoder(shared.value), T.StringType())(ids)
 
 
-def round_trip_column(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
+def round_trip_column(spark: SparkSession, text: Column, ranks: dict[bytes, int],
+                      remembered: int = REMEMBERED) -> Column:
     """``ids``, and the ``text`` that they decode to, as the two functions above give them.
 
     Both directions share a worker and its vocabulary. Apart, each would hold one of its own.
+    ``remembered`` trades memory for time where other stages need memory too.
     """
     shared = spark.sparkContext.broadcast(ranks)
 
     def prepare():
-        encode, decode = text_encoder(shared.value), text_decoder(shared.value)
+        encode, decode = text_encoder(shared.value, remembered), text_decoder(shared.value)
 
         def both(value: str | None) -> dict:
             ids = encode(value)
