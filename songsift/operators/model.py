@@ -179,17 +179,22 @@ def forest_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
         rows, "tree_id int, depth int, nodes int, leaves int, num_classes int")
 
 
+def saved_forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """The node table that the forest stage of the model at ``model_path`` was saved as."""
+    from songsift.workspace import list_names
+    stages = [n for n in list_names(spark, f"{model_path}/stages") if "RandomForest" in n]
+    if not stages:
+        raise ValueError(f"no forest stage saved under {model_path}")
+    return spark.read.parquet(f"{model_path}/stages/{stages[0]}/data")
+
+
 def forest_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Every node of the saved forest: split feature and threshold, children, leaf class shares.
 
     Read from the forest stage's persisted node table, so it describes exactly the
     model that scoring loads. Leaves carry their training label shares.
     """
-    from songsift.workspace import list_names
-    stages = [n for n in list_names(spark, f"{model_path}/stages") if "RandomForest" in n]
-    if not stages:
-        raise ValueError(f"no forest stage saved under {model_path}")
-    nodes = spark.read.parquet(f"{model_path}/stages/{stages[0]}/data")
+    nodes = saved_forest_nodes(spark, model_path)
     n = F.col("nodeData")
     leaf = n["leftChild"] < 0
     total = F.aggregate(n["impurityStats"], F.lit(0.0), lambda acc, x: acc + x)

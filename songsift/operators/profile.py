@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,16 +52,19 @@ def genre_distribution_by_source(tagged: DataFrame, label_col: str = "genre") ->
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_source))
 
 
+def normal_label(label: Column) -> Column:
+    """The label without white space at its ends, in lower case; inner spaces and hyphens stay."""
+    return F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
+
+
 def label_variants(corpus: DataFrame, label_col: str = "genre") -> DataFrame:
     """Labels that differ only in case or surrounding white space.
 
-    The normal form trims white space at both ends and lower-cases; inner spaces
-    and hyphens are kept. ``main_spelling`` has most rows, ties to the lowest.
+    They share a :func:`normal_label`. ``main_spelling`` has most rows, ties to the lowest.
     """
     label = F.col(label_col)
-    normal = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
     spellings = (corpus.filter(label.isNotNull())
-                 .groupBy(normal.alias("normal_form"), label.alias("spelling"))
+                 .groupBy(normal_label(label).alias("normal_form"), label.alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("rows")))
     return (spellings.groupBy("normal_form").agg(
         F.count(F.lit(1)).alias("spellings"),

@@ -38,9 +38,17 @@ def merge_corpora(spark: SparkSession, sources: dict[str, DataFrame], output_pat
     merged = merged_corpus(sources)
     write_csv(merged, output_path, mode)
     written = read_merged_csv(spark, output_path)
-    # One pass gives both the row count and the distribution: rows per label, NULL included.
-    # It reads the sources, where only the genre column is scanned.
-    per_label = merged.groupBy("genre").agg(F.count(F.lit(1)).alias("rows")).collect()
+    # Profiling the sources scans only their genre column.
+    rows, distribution = profile_corpus(spark, merged)
+    return MergeResult(written, rows, distribution)
+
+
+def profile_corpus(spark: SparkSession, corpus: DataFrame) -> tuple[int, DataFrame]:
+    """Report the number of rows, and of rows per genre, largest first; both are also returned.
+
+    One pass gives both: rows per label, NULL included.
+    """
+    per_label = corpus.groupBy("genre").agg(F.count(F.lit(1)).alias("rows")).collect()
     rows = sum(r["rows"] for r in per_label)
     known = sorted((r for r in per_label if r["genre"] is not None),
                    key=lambda r: (-r["rows"], r["genre"].encode("utf-8")))
@@ -50,7 +58,7 @@ def merge_corpora(spark: SparkSession, sources: dict[str, DataFrame], output_pat
     log.info("merged corpus has %d rows", rows)
     for r in known:
         log.info("  %s: %d songs", r["genre"], r["rows"])
-    return MergeResult(written, rows, distribution)
+    return rows, distribution
 
 
 @dataclass
