@@ -51,14 +51,15 @@ def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
 
     NULL roles and texts are empty. Turns with equal numbers are ordered by role and
     text, and repeated rows stay repeated. Control strings inside texts are escaped. A
-    conversation passes through one task turn by turn, never as a whole.
+    conversation passes through one task turn by turn, never as a whole. Ids pass through
+    Python as text, since pandas would round large ones next to a NULL.
     """
     key_type = turns.schema[conversation].dataType
-    rows = turns.select(F.col(conversation).alias("key"), F.col(turn).alias("turn"),
+    rows = turns.select(F.col(conversation).cast("string").alias("key"), F.col(turn).alias("turn"),
                         F.coalesce(F.col(role), F.lit("")).alias("role"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     result = T.StructType([
-        T.StructField(conversation, key_type), T.StructField("example", T.LongType()),
+        T.StructField(conversation, T.StringType()), T.StructField("example", T.LongType()),
         T.StructField("context_chars", T.LongType()), T.StructField("added", T.StringType()),
         T.StructField("loss_start", T.LongType()), T.StructField("loss_end", T.LongType())])
 
@@ -76,8 +77,7 @@ def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
 
         for batch in batches:
             out = []
-            keys = batch["key"].astype(object).where(batch["key"].notna(), None)
-            for key, who, said in zip(keys, batch["role"], batch["text"]):
+            for key, who, said in zip(batch["key"], batch["role"], batch["text"]):
                 if key != state["key"]:
                     out += rest()
                     state.update(key=key, example=0, context=0)
@@ -89,7 +89,8 @@ def reply_examples(turns: DataFrame, conversation: str = "conv_id", turn: str =
             yield pd.DataFrame(out, columns=result.names)
         yield pd.DataFrame(rest(), columns=result.names)
 
-    return rows.repartition("key").sortWithinPartitions("key", "turn", "role", "text").mapInPandas(form, result)
+    return rows.repartition("key").sortWithinPartitions("key", "turn", "role", "text").mapInPandas(
+        form, result).withColumn(conversation, F.col(conversation).cast(key_type))
 
 
 def full_examples(examples: DataFrame, conversation: str = "conv_id", unanswered: bool = False) -> DataFrame:
@@ -99,7 +100,7 @@ def full_examples(examples: DataFrame, conversation: str = "conv_id", unanswered
     written out again. Rows without a loss span are context only and are left out, unless
     ``unanswered`` asks for them. A conversation's rows stay together and in order.
     """
-    kind = T.StructType([examples.schema[conversation], T.StructField("example", T.LongType()),
+    kind = T.StructType([T.StructField(conversation, T.StringType()), T.StructField("example", T.LongType()),
                          T.StructField("text", T.StringType()), T.StructField("loss_start", T.LongType()),
                          T.StructField("loss_end", T.LongType())])
 
@@ -117,8 +118,10 @@ def full_examples(examples: DataFrame, conversation: str = "conv_id", unanswered
                     rows, chars = [], 0
         yield pd.DataFrame(rows, columns=kind.names)
 
-    return examples.select(conversation, "example", "added", "loss_start", "loss_end").repartition(
-        conversation).sortWithinPartitions(conversation, "example").mapInPandas(write, kind)
+    return examples.select(
+        F.col(conversation).cast("string"), "example", "added", "loss_start", "loss_end").repartition(
+        conversation).sortWithinPartitions(conversation, "example").mapInPandas(write, kind).withColumn(
+        conversation, F.col(conversation).cast(examples.schema[conversation].dataType))
 
 
 def example_digests(examples: DataFrame, conversation: str = "conv_id") -> DataFrame:
@@ -131,7 +134,7 @@ def example_digests(examples: DataFrame, conversation: str = "conv_id") -> DataF
     """
     import hashlib
 
-    kind = T.StructType([examples.schema[conversation], T.StructField("n_turns", T.LongType()),
+    kind = T.StructType([T.StructField(conversation, T.StringType()), T.StructField("n_turns", T.LongType()),
                          T.StructField("turns_sha256", T.StringType()), T.StructField("loss_chars", T.LongType()),
                          T.StructField("loss_sha256", T.StringType()), T.StructField("formatted_chars", T.LongType())])
 
@@ -161,4 +164,6 @@ def example_digests(examples: DataFrame, conversation: str = "conv_id") -> DataF
         yield pd.DataFrame(finished(), columns=kind.names)
 
     # Read where they are written: the contexts are never shuffled.
-    return full_examples(examples, conversation, unanswered=True).mapInPandas(read, kind)
+    written = full_examples(examples, conversation, unanswered=True)
+    return written.withColumn(conversation, F.col(conversation).cast("string")).mapInPandas(read, kind).withColumn(
+        conversation, F.col(conversation).cast(examples.schema[conversation].dataType))
