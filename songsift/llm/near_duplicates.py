@@ -32,7 +32,8 @@ from songsift.llm.text_columns import per_value
 #: Counters for how common words are, and the pieces they are added up in.
 COUNTERS, PIECES = 1 << 22, 64
 BINS = 64
-LEAF = 32
+#: Points in a leaf of the R-tree, and nodes below each other node.
+FAN = 32
 #: Points and shingles that one task holds for comparison.
 TASK_POINTS = 10_000
 TASK_SHINGLES = 1_000_000
@@ -231,6 +232,36 @@ def _compare(texts: DataFrame, members: DataFrame, words: int, over: int, under:
     return rows.groupBy("task").applyInPandas(link, "a long, b long")
 
 
+def _packed(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """An R-tree of ``points``: what each leaf holds, and the levels of nodes from the leaves up.
+
+    A leaf is a row of places in ``points``, padded with -1. A level has the highest counts
+    and the least size below each node. Node ``i`` stands above the nodes from ``FAN * i`` on.
+    """
+    by_place = np.lexsort((*points.T[:4], sizes))
+    leaves = np.pad(by_place, (0, -len(by_place) % FAN), constant_values=-1).reshape(-1, FAN)
+    tops, least, levels = points[by_place], sizes[by_place], []
+    while not levels or len(tops) > FAN:
+        first = np.arange(0, len(tops), FAN)
+        tops, least = np.maximum.reduceat(tops, first), np.minimum.reduceat(least, first)
+        levels.append((tops, least))
+    return leaves, levels
+
+
+def _leaves_near(levels: list[tuple[np.ndarray, np.ndarray]], point: np.ndarray, size: int,
+                 over: int, under: int) -> np.ndarray:
+    """The leaves that may hold a set similar to the one at ``point``, found from the top down."""
+    nodes = np.arange(len(levels[-1][1]))
+    for at in reversed(range(len(levels))):
+        tops, least = (values[nodes] for values in levels[at])
+        # overlap / (size + size - overlap) >= over / under
+        nodes = nodes[over * (size + least) <= (over + under) * np.minimum(tops, point).sum(1)]
+        if at:
+            nodes = (FAN * nodes[:, None] + np.arange(FAN)).ravel()
+            nodes = nodes[nodes < len(levels[at - 1][1])]
+    return nodes
+
+
 def linked_pairs(names: np.ndarray, points: np.ndarray, over: int, under: int,
                  sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all similar sets; at most one fewer than sets.
@@ -243,16 +274,12 @@ def linked_pairs(names: np.ndarray, points: np.ndarray, over: int, under: int,
         _, inverse, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         typical = np.add.reduceat(counts[inverse], np.cumsum(sizes) - sizes) / sizes
         order = np.argsort(-typical, kind="stable")
-    by_place = np.lexsort((*points.T[:4], sizes))
-    leaves = [by_place[at:at + LEAF] for at in range(0, len(points), LEAF)]
-    tops = np.stack([points[leaf].max(0) for leaf in leaves])
-    least = np.array([sizes[leaf].min() for leaf in leaves])
+    leaves, levels = _packed(points, sizes)
     parent = np.arange(len(points))  # kept flat: each set points straight at its component
     pairs = []
     for i in order:
-        # overlap / (size + size - overlap) >= over / under
-        enough = over * (sizes[i] + least) <= (over + under) * np.minimum(tops, points[i]).sum(1)
-        near = np.concatenate([leaves[leaf] for leaf in np.flatnonzero(enough)])
+        near = leaves[_leaves_near(levels, points[i], sizes[i], over, under)].ravel()
+        near = near[near >= 0]
         near = near[parent[near] != parent[i]]
         bound = np.minimum(points[near], points[i]).sum(1)
         near = near[over * (sizes[i] + sizes[near]) <= (over + under) * bound]
