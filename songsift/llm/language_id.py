@@ -43,7 +43,8 @@ def ngram_profile(text: str) -> np.ndarray:
             if width > 1:
                 code = (code[:-1] << np.uint32(8)) + part[width - 1:]
             buckets = code * np.uint32(2654435761) >> np.uint32(20)
-            counts += np.bincount(buckets, minlength=BUCKETS)
+            # What lies within the two bytes before the slice was counted with the last one.
+            counts += np.bincount(buckets[3 - width if at else 0:], minlength=BUCKETS)
     weights = np.sqrt(counts)
     return weights / max(np.linalg.norm(weights), 1e-9)
 

@@ -3,7 +3,7 @@
 Each word that marks toxic texts, or begins like such words, scores its log-odds, and every
 other word a small loss. One linear scan finds all maximal segments. How high a segment must score to mean anything
 follows from extreme-value statistics: among ``n`` words without toxic passages, about
-``K n exp(-S)`` segments reach the score ``S`` by chance.
+``K n exp(-rate S)`` segments reach the score ``S`` by chance.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ RESULT = T.StructType([T.StructField("score", T.DoubleType()),
 STEMS = (4, 5, 6, 7)
 #: Words whose scores a worker remembers before it starts afresh.
 _MAX_KNOWN = 200_000
+#: How finely word scores are counted for the calibration.
+_STEP = 0.1
 _CONTEXTS = T.ArrayType(T.StructType([T.StructField("word", T.StringType()),
                                       T.StructField("before", T.StringType())]))
 
@@ -65,6 +67,7 @@ class ToxicityModel:
 
     gains: dict[str, float]
     loss: float
+    rate: float = 1.0
     chance: float = 1.0
     slope: float = 1.0
     middle: float = 0.0
@@ -90,7 +93,7 @@ class ToxicityModel:
 
     def excess(self, score: float, words: int) -> float:
         """By how much a score exceeds what chance makes of so many words."""
-        return score - float(np.log(self.chance * max(words, 1)))
+        return self.rate * score - float(np.log(self.chance * max(words, 1)))
 
     def strongest(self, text: str | None) -> float:
         words, found = self.segments(text)
@@ -161,23 +164,47 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     return _calibrate(spark, model, texts)
 
 
+def decay_rate(scores: np.ndarray, counts: np.ndarray) -> float:
+    """The rate at which ever higher segments of clean words become rarer.
+
+    It is the positive ``x`` at which ``exp(x * score)`` is 1 on average over single words.
+    Scores that are never positive, or not negative on average, have no such rate and give 1.
+    """
+    scores, share = scores[counts > 0], counts[counts > 0] / max(counts.sum(), 1)
+    if share @ scores >= 0 or scores.max() <= 0:
+        return 1.0
+    low, high = 0.0, 1.0
+    while share @ np.exp(high * scores) < 1:
+        low, high = high, 2 * high
+    for _ in range(50):
+        middle = (low + high) / 2
+        low, high = (middle, high) if share @ np.exp(middle * scores) < 1 else (low, middle)
+    return high
+
+
 def _calibrate(spark: SparkSession, model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Set the chance constant from clean texts, then turn excess scores to probabilities."""
-    kind = T.StructType([T.StructField("words", T.LongType()), T.StructField("top", T.DoubleType())])
+    """Fit how often clean texts reach a score, then turn excess scores to probabilities."""
+    kind = T.StructType([T.StructField("words", T.LongType()), T.StructField("top", T.DoubleType()),
+                         T.StructField("gains", T.ArrayType(T.LongType()))])
+    steps = int(max(model.gains.values()) / _STEP) + 2
 
     def measure(text: str) -> dict:
         words, found = model.segments(text)
-        return {"words": words, "top": max((s for *_, s in found), default=0.0)}
+        gains = np.array([model.gain(w) for w in map(str.lower, _WORD.findall(text))])
+        return {"words": words, "top": max((s for *_, s in found), default=0.0),
+                "gains": np.bincount(np.ceil(gains / _STEP).astype(int), minlength=steps).tolist()}
 
     rows = texts.select("toxic", per_value(lambda: measure, kind)(F.col("text")).alias("m")
                         ).select("toxic", "m.*").collect()
     toxic = np.array([r["toxic"] for r in rows], float)
     words, top = (np.array([r[c] for r in rows], float) for c in ("words", "top"))
     clean = toxic == 0
+    gains = sum((np.array(r["gains"]) for r in rows if not r["toxic"]), np.zeros(steps))
+    model.rate = decay_rate(np.where(np.arange(steps) > 0, np.arange(steps) * _STEP, -model.loss), gains)
     reached = top[clean & (top > 0)]
-    model.chance = float((np.exp(reached.min()) * len(reached) if len(reached) else 1.0)
+    model.chance = float((np.exp(model.rate * reached.min()) * len(reached) if len(reached) else 1.0)
                          / max(words[clean].sum(), 1.0))
-    excess = top - np.log(model.chance * np.maximum(words, 1))
+    excess = model.rate * top - np.log(model.chance * np.maximum(words, 1))
     # Newton's method for a logistic curve, kept from running off where classes separate.
     x = np.column_stack([np.ones(len(excess)), excess])
     curve = np.array([0.0, 0.1])
