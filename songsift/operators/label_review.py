@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,12 @@ ROUNDING = 1e-12
 
 
 def out_of_fold_scores(songs: DataFrame, keys: tuple[str, ...], settings: ClassifierSettings = DEFAULT_SETTINGS,
-                       folds: int = 3) -> DataFrame:
+                       folds: int = 3, parallelism: int = 3) -> DataFrame:
     """Each song's label, ``probabilities`` per label and ``likely`` label, by models of the other folds.
 
     All copies of a text share a fold. Every stage that learns is fitted on the other folds
     only; a label they lack has probability 0. If they are empty, both results are NULL.
+    ``parallelism`` models are fitted at a time.
     """
     label = settings.label_col
     tagged = songs.withColumn("fold", fold_of(F.col(settings.text_col), folds, settings.seed))
@@ -32,17 +35,19 @@ def out_of_fold_scores(songs: DataFrame, keys: tuple[str, ...], settings: Classi
         # As many rows as labels and folds.
         counts = rows.groupBy(label, "fold").count().collect()
         labels = sorted({r[label] for r in counts})
-        parts = []
-        for fold in sorted({r["fold"] for r in counts}):
+
+        def score(fold: int) -> DataFrame:
             own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
             if all(r["fold"] == fold for r in counts):
-                parts.append(own.select(*keys, label, F.lit(None).cast("array<double>").alias("p")))
-                continue
+                return own.select(*keys, label, F.lit(None).cast("array<double>").alias("p"))
             model = Pipeline(stages=build_pipeline(settings).getStages()[3:]).fit(others)
             known = {name: i for i, name in enumerate(model_labels(model))}
             p = class_probabilities("probability", len(known))
-            parts.append(model.transform(own).select(*keys, label, F.array(
-                *[p[known[name]] if name in known else F.lit(0.0) for name in labels]).alias("p")))
+            return model.transform(own).select(*keys, label, F.array(
+                *[p[known[name]] if name in known else F.lit(0.0) for name in labels]).alias("p"))
+
+        with ThreadPool(parallelism) as pool:
+            parts = pool.map(inheritable_thread_target(songs.sparkSession)(score), sorted({r["fold"] for r in counts}))
         if not parts:
             parts = [rows.select(*keys, label, F.lit(None).cast("array<double>").alias("p"))]
         scored = working_copy(reduce(DataFrame.unionByName, parts), "out-of-fold-scores")
