@@ -59,7 +59,8 @@ def term_count_rows(rows: DataFrame, settings: ClassifierSettings = DEFAULT_SETT
 
     The bootstrap draws of a forest follow partitions and row order. Dealing and sorting the
     compact counts by a hash of the row makes both the same however the input is stored.
-    Identical rows are interchangeable. The number of partitions follows the number of rows.
+    Identical rows are interchangeable. The number of partitions follows the number of rows,
+    up to ``max_fit_partitions``.
     """
     text, label = settings.text_col, settings.label_col
     featurizer = PipelineModel(stages=build_pipeline(settings).getStages()[:3])
@@ -68,7 +69,8 @@ def term_count_rows(rows: DataFrame, settings: ClassifierSettings = DEFAULT_SETT
         "rawFeatures", label, *carry, "row_hash").persist(StorageLevel.MEMORY_AND_DISK)
     dealt = None
     try:
-        partitions = max(MIN_FIT_PARTITIONS, math.ceil(hashed.count() / settings.rows_per_fit_partition))
+        wanted = math.ceil(hashed.count() / settings.rows_per_fit_partition)
+        partitions = max(MIN_FIT_PARTITIONS, min(wanted, settings.max_fit_partitions))
         dealt = hashed.repartition(partitions, "row_hash").sortWithinPartitions(
             "row_hash", label).drop("row_hash").persist(StorageLevel.MEMORY_AND_DISK)
         dealt.count()  # from here on, the first copy is no longer needed

@@ -58,6 +58,10 @@ class ClassifierSettings:
     # Rows of a partition that the fit works on, so that partitions grow in number and not in
     # size. The trees depend on this, but not on how the input is stored or on the cores.
     rows_per_fit_partition: int = 500
+    # Beyond this many partitions, they grow in size after all. Each one sends statistics of every
+    # tree node at every level, so that the traffic grows with partitions, not with rows. A
+    # cluster with more cores than this can use a higher number.
+    max_fit_partitions: int = 24
     # Keyed split: md5("<split_seed>:<key>") bucketed into split_buckets.
     split_seed: int = 42
     train_fraction: float = 0.8

@@ -77,6 +77,12 @@ def test_more_rows_are_fitted_in_more_partitions_and_storage_does_not_matter(spa
         trees(fit_classifier(spark, songs.coalesce(1), settings))
 
 
+def test_partitions_of_a_fit_stop_growing_in_number(spark):
+    settings = replace(SMALL, rows_per_fit_partition=20, max_fit_partitions=10)
+    with term_count_rows(made_up_songs(spark, n=100), settings) as rows:
+        assert rows.rdd.getNumPartitions() == 10 and rows.count() == 300
+
+
 def test_a_better_candidate_goes_into_service_and_a_worse_one_does_not(spark, scratch):
     split = keyed_split(made_up_songs(spark))
     rock_only = fit_classifier(spark, split.where("is_train and genre = 'rock'"), SMALL)
