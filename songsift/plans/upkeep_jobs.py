@@ -12,6 +12,7 @@ from songsift.plans import table_jobs as J
 from songsift.plans.artefacts import fitted_model, model_location, trained_model
 from songsift.plans.classify import classify
 from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
+from songsift.workspace import working_copy
 
 S = DEFAULT_SETTINGS
 
@@ -85,7 +86,10 @@ def weekly_genre_shift(scored: DataFrame, training: DataFrame,
     """Per week: requests, and how far their top genres are from the training mix (0 to 1)."""
     genres = training.groupBy(F.col(settings.label_col).alias("top_label")).agg(F.count("*").alias("rows"))
     mix = genres.select("top_label", (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("trained"))
-    won = scored.groupBy(week_start("sent_at").alias("week_start"), "top_label").agg(F.count("*").alias("won"))
+    # Written out: conditions of the joins below would otherwise move into the scoring and
+    # repeat it for every genre.
+    won = working_copy(scored.groupBy(week_start("sent_at").alias("week_start"), "top_label").agg(
+        F.count("*").alias("won")), "weekly-genres")
     weeks = won.groupBy("week_start").agg(F.sum("won").alias("requests"))
     share = F.col("won") / F.col("requests")
     # Genres that win nothing in a week differ by their whole training share. These shares

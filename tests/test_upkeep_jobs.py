@@ -38,6 +38,21 @@ def test_weekly_figures_by_hand(spark):
     assert shift == {"2024-01-01": (2, pytest.approx(0.25)), "2024-01-08": (1, pytest.approx(0.5))}
 
 
+def test_each_request_is_scored_once(spark):
+    # Made-up rows; the function stands in for a model.
+    training = spark.createDataFrame([("rock", "river"), ("jazz", "moon")], "genre string, lyrics string")
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def genre(n):
+        calls.add(1)
+        return "rock" if n % 2 else "jazz"
+
+    scored = spark.range(10).select(F.timestamp_seconds("id").alias("sent_at"), genre("id").alias("top_label"))
+    assert U.weekly_genre_shift(scored, training).first()["genre_shift"] == 0
+    assert calls.value == 10
+
+
 def test_request_drift_counts_every_accepted_request(spark, sf_small):
     rows = U.request_drift(spark, sf_small).collect()
     assert sum(r["requests"] for r in rows) == J.accepted_requests(spark, sf_small).count()
