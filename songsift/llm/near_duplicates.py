@@ -1,7 +1,8 @@
 """Documents whose sets of word shingles overlap almost entirely, joined exactly.
 
 1. Two sets this similar share one of their rarest shingles, those with the rarest words.
-   Documents that do are drawn into one group of candidates.
+   Documents that share one are a group of candidates. Groups don't grow together where
+   they overlap, or chains of shared passages would soon tie the whole corpus together.
 2. In a group, shingles are hashed into a few dozen bins. The counts per bin make a
    document a point, and the points are packed into an R-tree. The smaller of two counts,
    summed over the bins, bounds the overlap of two documents or of two tree nodes.
@@ -140,9 +141,11 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
                                 ).select("key", "s.*"), "shingle-signatures")
     sets = signed.groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n"),
                                      F.first("point").alias("point"))
-    members = _grouped(sets, connected_components(_share_rare_shingles(signed, over, under)))
+    sharing = sets.select("set", "point").join(_share_rare_shingles(signed, over, under), "set")
     # Sharing a passage is enough to get this far. The bounds leave the real candidates.
-    members = _grouped(members.drop("group"), connected_components(_within_bounds(members, over, under)))
+    near = connected_components(_within_bounds(saved(sharing, "sharing-sets"), over, under))
+    members = saved(sets.join(near.select(F.col("node").alias("set"), F.col("root").alias("group")), "set"),
+                    "candidate-groups")
     links = _compare(texts, members, words, over, under)
     linked = connected_components(links).select(F.col("node").alias("set"), "root")
     own = signed.select("key", "n", "set").join(linked, "set", "left").withColumn(
@@ -156,24 +159,29 @@ def link_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
 
 
 def _share_rare_shingles(signed: DataFrame, over: int, under: int) -> DataFrame:
-    """Edges between sets that share a rare shingle and have sizes that can be similar."""
+    """Each ``set`` in every ``group`` that shares a rare shingle and has sizes that can be similar.
+
+    Of groups with the same sets, one is returned.
+    """
     # Copies first become one row, so that a text copied everywhere weighs no more than any.
     unique = signed.where("n > 0").groupBy("set").agg(F.first("n").cast("int").alias("n"),
                                                       F.first("rare").alias("rare"))
     rare = unique.select(F.explode("rare").alias("shingle"), "n", "set")
     by_size = Window.partitionBy("shingle").orderBy("n", "set")
-    smaller = F.lag("n").over(by_size)
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     # Where the size jumps too far, no set before is similar to any set after.
-    heads = rare.withColumn("head", F.when(
-        smaller.isNull() | (smaller * under < F.col("n") * over), F.col("set")))
-    edges = heads.withColumn("head", F.last("head", True).over(
-        by_size.rowsBetween(Window.unboundedPreceding, 0)))
-    return edges.where("head != set").select("head", "set").distinct()
-
-
-def _grouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    return saved(sets.join(groups.select(F.col("node").alias("set"), F.col("root").alias("group")), "set"),
-                 "candidate-groups")
+    runs = rare.withColumns({
+        "first": smaller.isNull() | (smaller * under < F.col("n") * over),
+        "last": larger.isNull() | (F.col("n") * under < larger * over)}).withColumn(
+        "head", F.last(F.when(F.col("first"), F.col("set")), True).over(
+            by_size.rowsBetween(Window.unboundedPreceding, 0)))
+    shared = saved(runs.where("not (first and last)").select("shingle", "head", "set"), "shared-shingles")
+    # Similar sets share many shingles. Two digests tell which of these have the same sets.
+    digests = [F.bit_xor(F.xxhash64(F.lit(i), "set")).alias(f"digest{i}") for i in range(2)]
+    groups = shared.groupBy("shingle", "head").agg(*digests).groupBy("head", "digest0", "digest1").agg(
+        F.min("shingle").alias("shingle"))
+    return shared.join(groups, ["shingle", "head"]).select(
+        F.xxhash64("shingle", "head").alias("group"), "set")
 
 
 def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
@@ -197,8 +205,14 @@ def _dealt(members: DataFrame, weight: Column, limit: int) -> DataFrame:
 def _within_bounds(members: DataFrame, over: int, under: int) -> DataFrame:
     """Links that connect all sets of a group whose points allow enough overlap."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = []
-        for _, group in rows.groupby("group"):
+        rows = rows.sort_values("group", ignore_index=True)
+        size = rows.groupby("group")["set"].transform("size")
+        # Most groups are a single pair. These are compared all at once.
+        couples = rows[size == 2]
+        points = np.frombuffer(b"".join(couples["point"]), np.int32).reshape(-1, 2, BINS)
+        near = over * points.sum((1, 2)) <= (over + under) * points.min(1).sum(1)
+        pairs = couples["set"].to_numpy().reshape(-1, 2)[near].tolist()
+        for _, group in rows[size > 2].groupby("group"):
             points = np.stack([np.frombuffer(p, np.int32) for p in group["point"]])
             pairs += linked_pairs(group["set"].to_numpy(), points, over, under)
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")

@@ -84,6 +84,21 @@ def test_benchmark_passages_with_changes(spark):
     assert {1, 2, 3} <= set(near) <= {1, 2, 3, 5} and all(set(words) <= set(item) for words in near.values())
 
 
+def test_a_chain_of_shared_passages_is_no_group(spark, monkeypatch):
+    # Made-up words; each text shares one half with the text before and one with the next.
+    texts = [" ".join(f"w{i}" for i in range(100 * n, 100 * n + 200)) for n in range(6)]
+    sizes, within_bounds = [], near_duplicates._within_bounds
+
+    def noting_sizes(members, *similarity):
+        sizes.extend(r["count"] for r in members.groupBy("group").count().collect())
+        return within_bounds(members, *similarity)
+
+    monkeypatch.setattr(near_duplicates, "_within_bounds", noting_sizes)
+    found = near_duplicates.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.where("doc_id != component_id").count() == 0
+    assert set(sizes) == {2}
+
+
 @pytest.mark.parametrize("words, over, under", [(3, 9, 10), (5, 4, 5)])
 def test_near_duplicates(documents, words, over, under):
     found = near_duplicates.link_near_duplicates(documents, words=words, similarity=(over, under))
