@@ -14,6 +14,7 @@ Documents with equal sets stand in for each other throughout.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -38,6 +39,12 @@ FAN = 32
 #: Points and shingles that one task holds for comparison.
 TASK_POINTS = 10_000
 TASK_SHINGLES = 1_000_000
+#: Longer words, in bytes, are hashed one by one.
+LONG_WORD = 64
+#: Bytes hashed at a time, so that a text of any length needs little memory.
+_SLICE = 1 << 15
+_BASE = 0x9E3779B97F4A7C15
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set", T.LongType()),
@@ -46,14 +53,53 @@ SIGNATURE = T.StructType([T.StructField("n", T.LongType()), T.StructField("set",
 CONTENTS = T.StructType([T.StructField("set", T.LongType()), T.StructField("shingles", T.BinaryType())])
 
 
+def _letters() -> np.ndarray:
+    """A random number for each byte; upper-case letters have those of lower-case ones."""
+    numbers = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64)
+    numbers[65:91] = numbers[97:123]
+    return numbers
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 1, 2, ... ``n``, modulo 2**64."""
+    return np.multiply.accumulate(np.full(n, base, np.uint64))
+
+
+_LETTERS, _IS_SPACE = _letters(), bytes(i in b" \t\n\r\x0b\x0c" for i in range(256))
+_UP, _DOWN = _powers(_BASE, 2 * _SLICE), _powers(pow(_BASE, -1, 1 << 64), 2 * _SLICE)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of a text's words, which ASCII white space separates; A-Z count as lower case."""
-    words = (text or "").encode().lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    data, at, parts = (text or "").encode(), 0, []
+    while len(data) - at > _SLICE and (gap := _SPACE.search(data, at + _SLICE)):
+        parts.append(_hashes_of_slice(data[at:gap.start()]))
+        at = gap.end()
+    parts.append(_hashes_of_slice(data[at:]))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
+def _hashes_of_slice(data: bytes) -> np.ndarray:
+    """All words' polynomials in ``_BASE`` at once, as differences of running sums."""
+    n, up, down = len(data), _UP, _DOWN
+    if n >= len(up):  # around a word of extraordinary length
+        up, down = _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1)
+    gaps = np.flatnonzero(np.frombuffer(data.translate(_IS_SPACE), np.bool_))
+    starts, ends = np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [n]))
+    word = ends > starts
+    starts, ends = starts[word], ends[word]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_LETTERS.take(np.frombuffer(data, np.uint8), mode="clip") * up[:n], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX[1]
+    # Polynomials modulo a power of two can tell words apart up to a certain length only.
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].lower())
+    return hashes
 
 
 def shingle_set(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct 64-bit hashes of a text's shingles, and where each first begins.
+    """Sorted distinct 64-bit hashes of a text's shingles, and where each begins.
 
     A text with fewer words is one shingle, and a text without words has none.
     """
@@ -65,7 +111,13 @@ def shingle_set(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]
         mixed = (mixed ^ hashes[i:len(hashes) - width + 1 + i]) * _MIX[0]
         mixed ^= mixed >> np.uint64(29)
         mixed *= _MIX[1]
-    return np.unique(mixed ^ (mixed >> np.uint64(32)), return_index=True)
+    mixed ^= mixed >> np.uint64(32)
+    # Equal shingles have equal words, so any of the places where one begins will do. That
+    # spares a stable sort, which takes several times as long.
+    order = np.argsort(mixed)
+    mixed = mixed[order]
+    first = np.concatenate(([True], mixed[1:] != mixed[:-1]))
+    return mixed[first], order[first]
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -81,7 +133,11 @@ def point(shingles: np.ndarray) -> np.ndarray:
 def _rarest_word(counts: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
     """For the shingles that begin at ``starts``, the lowest count among their words."""
     width = min(words, len(counts))
-    return np.min([counts[starts + i] for i in range(width)], axis=0)
+    places = len(counts) - width + 1
+    least = counts[:places]
+    for i in range(1, width):
+        least = np.minimum(least, counts[i:places + i])
+    return least[starts]
 
 
 def word_counters(texts: DataFrame) -> np.ndarray:

@@ -129,3 +129,15 @@ def test_the_tree_loses_no_link(monkeypatch, fan):
         return len(set(group))
 
     assert groups(links) == groups(similar) == len(sets) - len(links)
+
+
+def test_words_are_hashed_together_and_equal_words_alike(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SLICE", 50)
+    long = "x" * near_duplicates.LONG_WORD
+    text = f"  One\ttwo one\n\x0b{long} {long}x ab ba \x00 \u00a0a\u00e9 A\u00e9 TWO {long.upper()}X {'y ' * 80}" + "z" * 100_000
+    found, words = near_duplicates.word_hashes(text).tolist(), text.encode().lower().split()
+    assert len(found) == len(words)
+    assert len(set(found)) == len(set(words)) == len(set(zip(found, words)))
+    assert [len(near_duplicates.word_hashes(t)) for t in (None, "", " \n", "a")] == [0, 0, 0, 1]
+    together = near_duplicates._hashes_of_slice(b"a bc  d")
+    assert together.tolist() == [near_duplicates.word_hashes(w)[0] for w in ("a", "bc", "d")]
