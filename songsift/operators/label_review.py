@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songsift.operators.model import build_pipeline, model_labels, term_count_rows
+from songsift.operators.model import build_pipeline, fits_at_a_time, model_labels, term_count_rows
 from songsift.operators.profile import normal_label
 from songsift.operators.results import class_probabilities, probability_map, ranked_pairs
 from songsift.operators.tuning import fold_of
@@ -27,7 +27,7 @@ def out_of_fold_scores(songs: DataFrame, keys: tuple[str, ...], settings: Classi
 
     All copies of a text share a fold. Every stage that learns is fitted on the other folds
     only; a label they lack has probability 0. If they are empty, both results are NULL.
-    ``parallelism`` models are fitted at a time.
+    Up to ``parallelism`` models are fitted at a time, fewer if there are many songs.
     """
     label = settings.label_col
     tagged = songs.withColumn("fold", fold_of(F.col(settings.text_col), folds, settings.seed))
@@ -46,7 +46,8 @@ def out_of_fold_scores(songs: DataFrame, keys: tuple[str, ...], settings: Classi
             return model.transform(own).select(*keys, label, F.array(
                 *[p[known[name]] if name in known else F.lit(0.0) for name in labels]).alias("p"))
 
-        with ThreadPool(parallelism) as pool:
+        total = sum(r["count"] for r in counts)
+        with ThreadPool(fits_at_a_time(total, settings, parallelism)) as pool:
             parts = pool.map(inheritable_thread_target(songs.sparkSession)(score), sorted({r["fold"] for r in counts}))
         if not parts:
             parts = [rows.select(*keys, label, F.lit(None).cast("array<double>").alias("p"))]

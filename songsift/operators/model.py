@@ -27,6 +27,8 @@ from songsift.settings import DEFAULT_SETTINGS, ClassifierSettings
 
 # A fit on few rows still uses this many partitions.
 MIN_FIT_PARTITIONS = 8
+# What forests that are fitted side by side may hold of binned rows, in bytes.
+SIDE_BY_SIDE_BYTES = 2 << 30
 
 
 def build_pipeline(settings: ClassifierSettings = DEFAULT_SETTINGS) -> Pipeline:
@@ -82,6 +84,15 @@ def term_count_rows(rows: DataFrame, settings: ClassifierSettings = DEFAULT_SETT
             dealt.unpersist()
 
 
+def fits_at_a_time(rows: int, settings: ClassifierSettings = DEFAULT_SETTINGS, most: int = 3) -> int:
+    """How many forests to fit side by side on ``rows`` rows: up to ``most``, one if they are many.
+
+    A fit holds an integer for every row and feature, in memory or else on disk. With many
+    rows a single fit keeps the cluster busy, and several would only need more room.
+    """
+    return max(1, min(most, SIDE_BY_SIDE_BYTES // max(1, 4 * rows * settings.num_features)))
+
+
 def fit_classifier(spark: SparkSession, train_rows: DataFrame,
                    settings: ClassifierSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """Fit all six stages on the training rows only.

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from songsift.functions.text import hashing_tf
+from songsift.operators import label_review, model
 from songsift.operators.calibration import fit_confidence, with_confidence
 from songsift.operators.explanations import explain_requests
 from songsift.operators.label_review import out_of_fold_scores, suspect_labels
@@ -163,3 +164,14 @@ def test_songs_are_usable_and_submitted_once(spark):
     songs = identified_songs({"lyric_corpus_a": a, "lyric_corpus_b": b})
     assert sorted((r["source"], r["song_id"]) for r in songs.collect()) == [
         ("lyric_corpus_a", 1), ("lyric_corpus_b", 1), ("lyric_corpus_b", 4)]
+
+
+def test_many_songs_are_reviewed_with_one_forest_at_a_time(spark, monkeypatch):
+    songs = spark.createDataFrame(made_up_songs(), "id long, lyrics string, genre string")
+    pools, pool = [], label_review.ThreadPool
+    monkeypatch.setattr(label_review, "ThreadPool", lambda n: pools.append(n) or pool(n))
+    few = out_of_fold_scores(songs, ("id",), SMALL).orderBy("id").collect()
+    monkeypatch.setattr(model, "SIDE_BY_SIDE_BYTES", 4 * 40 * 90)
+    many = out_of_fold_scores(songs, ("id",), SMALL).orderBy("id").collect()
+    assert pools == [3, 1] and [r["id"] for r in few] == [r["id"] for r in many]
+    assert [r["likely"] for r in few] == [r["likely"] for r in many]
