@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from songsift.operators import model, tuning
 from songsift.operators.corpus import MissingColumnsError, keyed_split
 from songsift.operators.model import MIN_FIT_PARTITIONS, fit_classifier, forest_of, term_count_rows
 from songsift.operators.tuning import ForestSize, Validation, best_size, cross_validate, fold_of
@@ -51,6 +52,15 @@ def test_a_genre_that_the_other_folds_lack_is_always_missed(spark):
     assert (alone.rows, alone.correct) == (7, 0)
 
 
+def test_many_rows_are_validated_with_one_forest_at_a_time(spark, monkeypatch):
+    songs, sizes = made_up_songs(spark), [ForestSize(3, 2), ForestSize(2, 1)]
+    pools, pool = [], tuning.ThreadPool
+    monkeypatch.setattr(tuning, "ThreadPool", lambda n: pools.append(n) or pool(n))
+    few = cross_validate(songs, sizes, SMALL)
+    monkeypatch.setattr(model, "SIDE_BY_SIDE_BYTES", 4 * 200 * 120)
+    assert cross_validate(songs, sizes, SMALL) == few and pools == [2] * 3 + [1] * 3
+
+
 def test_ties_go_to_the_smaller_forest():
     sizes = [ForestSize(100, 10), ForestSize(100, 5), ForestSize(50, 9), ForestSize(10, 1)]
     assert best_size([Validation(s, 9, c) for s, c in zip(sizes, (8, 8, 8, 7))]) == ForestSize(50, 9)
