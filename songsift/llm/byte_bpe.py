@@ -1,9 +1,14 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-The merge table is compiled on demand into a deterministic transducer over bytes.
-A state stands for the last emitted token and the bytes read since. A transition
-reads one byte and emits every token that no later byte can change, so a piece of
-any length is encoded in one pass with a short lookahead.
+The merge table is compiled on demand into a deterministic transducer over bytes. For each
+byte that it reads, it writes the token with which the encoding of the bytes so far ends.
+Read backwards, from token to token, these give the encoding of the whole piece, so a piece
+of any length takes one pass in each direction.
+
+Its state has two parts. The first is the longest run of bytes at the end that begins or is a
+token; all tokens that end here are at its end. The second is the tokens written last, as far
+back as the longest token reaches. Kept apart, they need few transitions: words that never
+occurred before still run through known ones.
 
 Two facts make this exact. BPE encodes a prefix of a piece to a sequence whose last
 token is unique, and a sequence of tokens is an encoding exactly when each
@@ -13,6 +18,7 @@ neighbouring pair encodes to itself.
 from __future__ import annotations
 
 import codecs
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -22,146 +28,125 @@ from pyspark.sql import types as T
 from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
-#: States, and as many pieces, that a worker remembers before it starts afresh. They take about
-#: 350 MB. A sixth of them takes 100 MB and twice the time.
+#: Pieces that a worker remembers before it starts afresh, and a quarter of the pairs of tokens.
 REMEMBERED = 200_000
+#: Bytes after which tokens that no later byte can change are passed on.
+_OPEN = 1 << 16
+#: Bytes at the beginning of a piece that many pieces share.
+_SHARED = 5
 _DECODE_CHUNK = 1 << 16
 _ALWAYS = 1 << 60
-_BYTES = [bytes((i,)) for i in range(256)]
+
+
+class _State(NamedTuple):
+    """The bytes that a text so far ends with, as far as they begin or are a token."""
+
+    end: bytes
+    #: The tokens that end here, longest first: minus the length, the id and what it can follow.
+    choices: tuple[tuple[int, int, dict[int, bool]], ...]
+    #: The states that the next byte leads to, as far as known.
+    after: dict[int, _State]
 
 
 class MergeTransducer:
-    """Encodes byte strings by merge ranks; states are built when first reached."""
+    """Encodes byte strings by merge ranks; transitions are built when first taken."""
 
     def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self._ranks, self._remembered = ranks, remembered
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._packed = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
-        #: The lowest rank of a token that is or begins with these bytes.
-        self._lowest: dict[bytes, int] = {}
-        for token, rank in sorted(ranks.items(), key=lambda pair: -pair[1]):
-            for i in range(1, len(token) + 1):
-                self._lowest[token[:i]] = rank
-        longer = {token[:-1] for token in ranks}
-        while grown := {part[:-1] for part in longer} - longer:
-            longer |= grown
-        self._prefixes = longer - {b""}
+        begun = set(ranks)
+        while grown := {part[:-1] for part in begun} - begun:
+            begun |= grown
+        #: All that begins or is a token.
+        self._begun = begun | {b""}
         self._left_spines: dict[bytes, list] = {}
         self._right_spines: dict[bytes, list] = {}
-        #: Whether two tokens can follow each other, by both ids.
-        self._fits: dict[int, bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        #: Per state: the last emitted token's id, the bytes since, the id of the last token in
-        #: the encoding of each prefix of these bytes, and the length of its first token.
-        self._states: list[tuple] = []
-        self._numbers: dict[tuple, int] = {}
-        #: By state and byte: the ids to emit and the next state.
-        self._steps: dict[int, tuple[bytes, int]] = {}
-        self._endings: dict[bytes, tuple] = {}
-        self._stand_ins: dict[tuple, int] = {}
-        self._number(-1, b"", ())
+        #: By token: whether it can follow another one.
+        self._fits: dict[int, dict[int, bool]] = {}
+        self._pairs = 0
+        self._states: dict[bytes, _State] = {}
+        #: By the first bytes of a piece: the state after them, and the tokens written.
+        self._begins: dict[bytes, tuple[_State, list[int]]] = {}
 
     def encode(self, piece: bytes) -> bytes:
         """Token ids of one piece as little-endian unsigned 32-bit integers."""
         whole = self._ranks.get(piece)
         if whole is not None:
             return self._packed[whole]
-        if len(self._states) > self._remembered:
-            self._reset()
-        steps, state, out = self._steps, 0, b""
-        for byte in piece:
-            at = state << 8 | byte
-            if at in steps:
-                emitted, state = steps[at]
-            else:
-                emitted, state = steps[at] = self._advance(state, byte)
-            out += emitted
-        return out + self._rest(state)
-
-    def _stand_in(self, previous: int, pending: bytes) -> int:
-        """A token that rules out the same tokens from these bytes on as ``previous`` does.
-
-        Only merges across the boundary matter, and only those that come before ``previous`` is
-        put together. Mostly there are none, and the state is that of a piece's beginning.
-        """
-        ranks, lowest, parts = self._ranks, self._lowest, ()
-        for part in self._spine(self._tokens[previous], self._right_spines, -1):
-            token, _, gone = part
-            if lowest.get(token + pending, _ALWAYS) < gone or any(
-                    ranks.get(token + pending[:i], _ALWAYS) < gone for i in range(1, len(pending))):
-                parts += (part,)
-        return self._stand_ins.setdefault((parts, pending), previous) if parts else -1
-
-    def _number(self, previous: int, pending: bytes, last: tuple, firsts: tuple | None = None) -> int:
-        """The number of a state, which its last emitted token and open bytes determine."""
-        found = self._numbers.get((previous, pending))
-        if found is None and previous >= 0 and pending and (firsts is None or len(pending) == 1):
-            stand_in = self._stand_in(previous, pending)
-            if stand_in != previous:
-                found = self._numbers[previous, pending] = self._number(stand_in, pending, last, firsts)
-        if found is None:
-            if firsts is None:
-                firsts, tokens = (), self._tokens
-                for i, token in enumerate(last):
-                    start = i + 1 - len(tokens[token])
-                    # A token that began before the open bytes ends where no later one starts.
-                    firsts += (0 if start < 0 else firsts[start - 1] if start else i + 1,)
-            found = self._numbers[previous, pending] = len(self._states)
-            self._states.append((previous, pending, last, firsts))
+        state, written = self._begins.get(piece[:_SHARED]) or self._begin(piece[:_SHARED])
+        written, done = written.copy(), []
+        for at in range(_SHARED, len(piece), _OPEN):
+            if at > _SHARED:
+                final = self._final(written, len(state.end))
+                done.append(self._read_back(written, final))
+                del written[:final]
+            state = self._write(piece[at:at + _OPEN], state, written)
+        return b"".join([*done, self._read_back(written, len(written) - 1)])
+
+    def _begin(self, part: bytes) -> tuple[_State, list[int]]:
+        if len(self._begins) > self._remembered:
+            self._begins.clear()
+        written = [-1]  # the token written at each byte, after the one before all of them
+        found = self._begins[part] = self._write(part, self._state(b""), written), written
         return found
 
-    def _ending(self, pending: bytes) -> tuple:
-        """The tokens that end with these bytes, longest first, and where a longer one may begin.
-
-        Many states share their open bytes, so this is worked out once for all of them.
+    def _write(self, part: bytes, state: _State, written: list[int]) -> _State:
+        """Read ``part`` from ``state`` on, and add a token to ``written`` for each byte."""
+        for byte in part:
+            end, choices, after = state
+            if byte in after:
+                state = after[byte]
+            else:
+                state = after[byte] = self._state(end + bytes((byte,)))
+            for back, token, fits in state[1]:
+                left = written[back]
+                if fits[left] if left in fits else self._fit(left, token):
+                    written.append(token)
+                    break
+            else:
+                raise ValueError(f"no token ends with byte {byte}; the vocabulary lacks single bytes")
+        return state
+
+    def _state(self, end: bytes) -> _State:
+        while end not in self._begun:
+            end = end[1:]
+        if end not in self._states:
+            tokens = [(i - len(end), self._ranks[end[i:]]) for i in range(len(end)) if end[i:] in self._ranks]
+            self._states[end] = _State(end, tuple(
+                (back, token, self._fits.setdefault(token, {})) for back, token in tokens), {})
+        return self._states[end]
+
+    def _final(self, written: list[int], open_bytes: int) -> int:
+        """The last place where a token ends whatever follows.
+
+        A later token begins within the open bytes or after them. The encodings up to all
+        these places are followed back to where they meet.
         """
-        ranks, prefixes, ends, begins = self._ranks, self._prefixes, [], []
-        for start in range(len(pending)):
-            token = pending[start:]
-            if token in ranks:
-                ends.append((start, ranks[token]))
-            if token in prefixes:
-                begins.append(start)
-        # A token that may begin with the first byte keeps everything open.
-        found = self._endings[pending] = tuple(ends), begins and not begins[0] or tuple(begins)
-        return found
-
-    def _advance(self, state: int, byte: int) -> tuple[bytes, int]:
-        previous, pending, last, firsts = self._states[state]
-        pending += _BYTES[byte]
-        ends, begins = self._endings.get(pending) or self._ending(pending)
-        fits = self._fits
-        for start, token in ends:
-            left = last[start - 1] if start else previous
-            pair = left << 32 | token
-            if fits[pair] if pair in fits else self._fit(left, token):
-                break
-        else:
-            raise ValueError(f"no token ends with byte {byte}; the vocabulary lacks single bytes")
-        first = firsts[start - 1] if start else len(pending)
-        last += (token,)
-        # A later token starts at the end, or where the bytes read so far begin a longer
-        # token. Once all these places share their first token, it is final.
-        if begins is True or any(firsts[i - 1] != first for i in begins):
-            return b"", self._number(previous, pending, last, (*firsts, first))
-        emitted = self._ranks[pending[:first]]
-        return self._packed[emitted], self._number(emitted, pending[first:], last[first:])
-
-    def _rest(self, state: int) -> bytes:
-        """The ids still to emit if the piece ends in ``state``."""
-        last, rest = self._states[state][2], b""
-        while last:
-            rest = self._packed[last[-1]] + rest
-            last = last[:-len(self._tokens[last[-1]])]
-        return rest
+        last = len(written) - 1
+        places = set(range(last - open_bytes, last + 1))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - len(self._tokens[written[place]]))
+        return places.pop()
+
+    def _read_back(self, written: list[int], place: int) -> bytes:
+        """The ids of the tokens up to ``place``."""
+        ids = []
+        while place:
+            ids.append(self._packed[written[place]])
+            place -= len(self._tokens[written[place]])
+        return b"".join(reversed(ids))
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether ``left`` followed by ``right`` encodes to just these two tokens."""
-        if len(self._fits) > 4 * self._remembered:
-            self._fits.clear()
-        fit = self._fits[left << 32 | right] = self._stays_apart(self._tokens.get(left), self._tokens[right])
+        if self._pairs > 4 * self._remembered:
+            for known in self._fits.values():
+                known.clear()
+            self._pairs = 0
+        self._pairs += 1
+        fit = self._fits[right][left] = self._stays_apart(self._tokens.get(left), self._tokens[right])
         return fit
 
     def _stays_apart(self, left: bytes | None, right: bytes) -> bool:
@@ -212,16 +197,23 @@ class MergeTransducer:
 
 
 class _PieceIds(dict):
-    """Ids of pieces, kept so that each is encoded once."""
+    """Ids of pieces, kept so that each is encoded once.
+
+    When half of what may be remembered is full, it becomes the older half. Pieces that occur
+    again come back from there, and only the others are forgotten.
+    """
 
     def __init__(self, encode, remembered: int):
         super().__init__()
-        self._encode, self._remembered = encode, remembered
+        self._encode, self._half, self._older = encode, remembered // 2, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encode(piece.encode())
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(piece.encode())
         if len(piece) <= 64:
-            if len(self) > self._remembered:
+            if len(self) >= self._half:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids

@@ -157,6 +157,23 @@ def test_byte_bpe_equals_the_public_tokenizer_and_decodes(spark, documents):
         assert np.frombuffer(encode(text), "<u4").tolist() == public.encode_ordinary(text)
 
 
+def test_words_never_seen_before_run_through_known_states(monkeypatch):
+    import tiktoken
+
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    public = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    transducer, random_word = byte_bpe.MergeTransducer(ranks), random.Random(5)
+    parts = ["er", "ing", "th", "on", "keit", "que", "os", "é", "an", "ß", "st"]  # made-up words
+    words = ["".join(random_word.choices(parts, k=random_word.randint(3, 9))) for _ in range(5000)]
+    for word in words:
+        assert np.frombuffer(transducer.encode(word.encode()), "<u4").tolist() == public.encode_ordinary(word)
+    assert len(transducer._states) < 1000
+    # Long pieces pass their first tokens on before they end.
+    monkeypatch.setattr(byte_bpe, "_OPEN", 7)
+    for word in ["z" * 100, *words[:1000]]:
+        assert np.frombuffer(transducer.encode(word.encode()), "<u4").tolist() == public.encode_ordinary(word)
+
+
 def test_unigram_counts_equal_the_public_tokenizer():
     from tokenizers import Tokenizer, models, normalizers
 
