@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from songsift.llm.text_columns import per_value
 from songsift.llm.vocabularies import SPLIT_PATTERN
 
-#: Pieces that a worker remembers before it starts afresh, and a quarter of the pairs of tokens.
-REMEMBERED = 200_000
+#: Pieces that a worker remembers, and half as many as pairs of tokens.
+REMEMBERED = 400_000
 #: Bytes after which tokens that no later byte can change are passed on.
 _OPEN = 1 << 16
 #: Bytes at the beginning of a piece that many pieces share.
@@ -54,7 +54,8 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self._ranks, self._remembered = ranks, remembered
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._packed = {rank: rank.to_bytes(4, "little") for rank in self._tokens}
+        #: By token: its id as it is returned, and its length.
+        self._packed = {rank: (rank.to_bytes(4, "little"), len(token)) for token, rank in ranks.items()}
         begun = set(ranks)
         while grown := {part[:-1] for part in begun} - begun:
             begun |= grown
@@ -73,7 +74,7 @@ class MergeTransducer:
         """Token ids of one piece as little-endian unsigned 32-bit integers."""
         whole = self._ranks.get(piece)
         if whole is not None:
-            return self._packed[whole]
+            return self._packed[whole][0]
         state, written = self._begins.get(piece[:_SHARED]) or self._begin(piece[:_SHARED])
         written, done = written.copy(), []
         for at in range(_SHARED, len(piece), _OPEN):
@@ -128,20 +129,21 @@ class MergeTransducer:
         while len(places) > 1:
             place = max(places)
             places.remove(place)
-            places.add(place - len(self._tokens[written[place]]))
+            places.add(place - self._packed[written[place]][1])
         return places.pop()
 
     def _read_back(self, written: list[int], place: int) -> bytes:
         """The ids of the tokens up to ``place``."""
-        ids = []
+        packed, ids = self._packed, []
         while place:
-            ids.append(self._packed[written[place]])
-            place -= len(self._tokens[written[place]])
-        return b"".join(reversed(ids))
+            token, length = packed[written[place]]
+            ids.append(token)
+            place -= length
+        return b"".join(ids[::-1])
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether ``left`` followed by ``right`` encodes to just these two tokens."""
-        if self._pairs > 4 * self._remembered:
+        if self._pairs > 2 * self._remembered:
             for known in self._fits.values():
                 known.clear()
             self._pairs = 0
