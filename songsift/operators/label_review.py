@@ -6,11 +6,13 @@ from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songsift.operators.model import build_pipeline, fits_at_a_time, model_labels, term_count_rows
+from songsift.operators.model import (
+    build_pipeline, fit_forest, fits_at_a_time, model_labels, term_count_rows,
+)
 from songsift.operators.profile import normal_label
 from songsift.operators.results import class_probabilities, probability_map, ranked_pairs
 from songsift.operators.tuning import fold_of
@@ -40,7 +42,10 @@ def out_of_fold_scores(songs: DataFrame, keys: tuple[str, ...], settings: Classi
             own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
             if all(r["fold"] == fold for r in counts):
                 return own.select(*keys, label, F.lit(None).cast("array<double>").alias("p"))
-            model = Pipeline(stages=build_pipeline(settings).getStages()[3:]).fit(others)
+            stages = build_pipeline(settings).getStages()
+            prepared = Pipeline(stages=stages[3:5]).fit(others)
+            forest = fit_forest(stages[5], prepared.transform(others), prepared.stages[0].numDocs, settings)
+            model = PipelineModel(stages=[*prepared.stages, forest])
             known = {name: i for i, name in enumerate(model_labels(model))}
             p = class_probabilities("probability", len(known))
             return model.transform(own).select(*keys, label, F.array(
