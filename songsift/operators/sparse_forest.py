@@ -252,23 +252,38 @@ def fit_sparse_forest(forest: RandomForestClassifier, rows: DataFrame) -> Random
     return _as_model(spark, forest, grown, stats, gains, limits, num_features, classes)
 
 
+def merged_leaves(lefts: list[int], predictions: list[int]) -> list[int]:
+    """Each node's left child, -1 for leaves, once sibling leaves that predict the same are one.
+
+    Spark ML merges them too. Children come after their parents, right after left.
+    """
+    lefts = list(lefts)
+    for i in reversed(range(len(lefts))):
+        c = lefts[i]
+        if c >= 0 and lefts[c] < 0 and lefts[c + 1] < 0 and predictions[c] == predictions[c + 1]:
+            lefts[i] = -1
+    return lefts
+
+
 def _as_model(spark: SparkSession, forest: RandomForestClassifier, grown: Trees, stats: dict, gains: dict, limits: np.ndarray,
               num_features: int, classes: int) -> RandomForestClassificationModel:
     """The trees, written as Spark ML saves a forest and loaded from there."""
+    lefts = merged_leaves(grown.left.tolist(), [int(stats[i].argmax()) for i in range(len(grown.tree))])
     # Within a tree, nodes are numbered in the order of the list.
-    number, sizes = [], [0] * forest.getNumTrees()
-    for t in grown.tree:
-        number.append(sizes[t])
-        sizes[t] += 1
+    number, sizes = {}, [0] * forest.getNumTrees()
+    kept = set(range(forest.getNumTrees())).union(*((c, c + 1) for c in lefts if c >= 0))
+    for i in sorted(kept):
+        number[i] = sizes[grown.tree[i]]
+        sizes[grown.tree[i]] += 1
     nodes = []
-    for i, t in enumerate(grown.tree.tolist()):
-        counts, left = stats[i], int(grown.left[i])
+    for i in number:
+        t, counts, left = int(grown.tree[i]), stats[i], lefts[i]
         cut = int(grown.cut[i])
         split = (-1, [], -1) if left < 0 else (
             int(grown.bucket[i]), [float(limits[grown.bucket[i], cut - 1]) if cut else 0.0], -1)
         children = (-1, -1) if left < 0 else (number[left], number[left + 1])
         nodes.append((t, (number[i], float(counts.argmax()), float(impurity(counts, forest.getImpurity())),
-                          counts.tolist(), int(counts.sum()), float(gains.get(i, -1.0)), *children, split)))
+                          counts.tolist(), int(counts.sum()), float(gains[i]) if left >= 0 else -1.0, *children, split)))
 
     def described(kind: str, uid: str, without: tuple = (), **more) -> str:
         known = [p for p in forest.params if forest.isDefined(p) and p.name not in without]

@@ -55,6 +55,21 @@ def test_every_node_takes_the_best_split(spark):
     assert check(model.trees[0]._call_java("rootNode"), np.full(300, True)) == model.trees[0].numNodes > 7
 
 
+def test_leaves_are_those_of_a_dense_fit(spark):
+    random = np.random.default_rng(8)
+    x = random.poisson(0.8, (400, 5)) * np.array([0.5, 1.0, 1.5, 2.0, 2.5])
+    names = np.where(x[:, 0] + x[:, 3] > 2, "rock", "folk")
+    names[random.random(400) < 0.15] = "jazz"
+    rows = spark.createDataFrame([(i, Vectors.sparse(5, np.flatnonzero(r).tolist(), r[r > 0].tolist()), str(n))
+                                  for i, (r, n) in enumerate(zip(x, names))], ["id", "features", "genre"])
+    rows = StringIndexer(inputCol="genre", outputCol="label", handleInvalid="keep").fit(rows).transform(rows)
+    forest = RandomForestClassifier(numTrees=1, maxDepth=4, bootstrap=False, featureSubsetStrategy="all", seed=1)
+    sparse, dense = fit_sparse_forest(forest, rows), forest.fit(rows)
+    assert sparse.trees[0].numNodes == dense.trees[0].numNodes
+    shares = [[r["probability"].toArray() for r in m.transform(rows).orderBy("id").collect()] for m in (sparse, dense)]
+    assert np.allclose(*shares)
+
+
 def test_many_rows_need_no_dense_copy(spark, monkeypatch):
     random = np.random.default_rng(3)
     genres = ("country", "disco")
